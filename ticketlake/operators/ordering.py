@@ -45,9 +45,46 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
         ).alias("_offset"),
     )
     positioned = ranked.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    return positioned.select(
-        *df.columns, (F.col("_offset") + index + 1).cast("bigint").alias(name)
-    ).orderBy(name)
+    # The broadcast join keeps the range partitions and their order, so the
+    # result is already in ``order`` without another sort.
+    return positioned.select(*df.columns, (F.col("_offset") + index + 1).cast("bigint").alias(name))
+
+
+def previous_in_order(
+    df: DataFrame,
+    key: str | list[str],
+    order: list[str],
+    carry: list[str],
+    chunk: Column,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous
+    row of the same ``key`` in ``order`` (null on the key's first row).
+
+    ``order`` must be a total order within a key.  ``chunk`` cuts each key's
+    rows into contiguous runs of that order (for example the hour of an update
+    time).  The lag runs within (key, chunk), so one very large key is spread
+    over many tasks; the first row of each chunk takes the last row of the
+    preceding chunk, found on a per-chunk summary of two rows' worth of data.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    d = df.withColumn("_chunk", chunk)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    d = d.withColumn("_prev_in", F.lag(F.struct(*carry)).over(inside))
+    bounds = d.groupBy(*keys, "_chunk").agg(
+        F.min(F.struct(*order)).alias("_first"),
+        F.max(F.struct(F.struct(*order).alias("o"), F.struct(*carry).alias("v"))).alias("_last"),
+    )
+    across = Window.partitionBy(*keys).orderBy("_first")
+    bounds = bounds.select(*keys, "_chunk", F.lag("_last").over(across).alias("_prev_chunk"))
+    joined = d.join(bounds, [*keys, "_chunk"], "left")
+    cols = []
+    for c in carry:
+        from_chunk = F.col(f"_prev_chunk.v.{c}")
+        cols.append(
+            F.when(F.col("_prev_in").isNotNull(), F.col(f"_prev_in.{c}")).otherwise(from_chunk).alias(prefix + c)
+        )
+    return joined.select(*df.columns, *cols)
 
 
 def page(df: DataFrame, order: list[Column], offset: int, limit: int, name: str = "position") -> DataFrame:

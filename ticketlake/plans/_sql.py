@@ -62,21 +62,28 @@ def typed_select(extra: str = "batch_key, record_index") -> str:
 
 TYPED_CTE = f"typed AS (SELECT {typed_select()} FROM incident_records)"
 
-SILVER_CTE = (
-    TYPED_CTE
-    + """, silver AS (
+SILVER_ORDER = "sys_updated_on DESC NULLS LAST, batch_key DESC, record_index DESC"
+
+
+def silver_cte(order: str = SILVER_ORDER, source: str = "typed") -> str:
+    """Typed rows deduplicated per key: the first row in ``order`` wins."""
+    return (
+        TYPED_CTE
+        + f""", silver AS (
   SELECT * EXCLUDE (rn), year(sys_updated_on) AS year, month(sys_updated_on) AS month,
          day(sys_updated_on) AS day
-  FROM (SELECT *, row_number() OVER (PARTITION BY sys_id
-          ORDER BY sys_updated_on DESC NULLS LAST, batch_key DESC, record_index DESC) AS rn
-        FROM typed WHERE sys_id IS NOT NULL) r
+  FROM (SELECT *, row_number() OVER (PARTITION BY sys_id ORDER BY {order}) AS rn
+        FROM {source} WHERE sys_id IS NOT NULL) r
   WHERE rn = 1)"""
-)
+    )
+
+
+SILVER_CTE = silver_cte()
 
 
-def gold_cte(as_of: str = "2024-07-01 00:00:00") -> str:
+def gold_cte(as_of: str = "2024-07-01 00:00:00", silver: str = SILVER_CTE) -> str:
     return (
-        SILVER_CTE
+        silver
         + f""", gold AS (
   SELECT s.sys_id AS incident_id, s.number AS incident_number, s.short_description, s.state,
     coalesce(sl.label, 'Unknown') AS state_label, s.priority,

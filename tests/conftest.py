@@ -1,111 +1,5 @@
-"""Shared fixtures: one local Spark session, the table folders, a DuckDB helper."""
+"""Fixtures for the library tests (helpers live in ``sparkcheck``)."""
 
-from __future__ import annotations
+from sparkcheck import scratch, spark
 
-import math
-import os
-import tempfile
-from datetime import date, datetime
-
-import duckdb
-import pandas as pd
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = (
-    "incident_records",
-    "bronze_batches",
-    "checkpoint_writes",
-    "api_pages",
-    "fact_incidents",
-    "code_labels",
-)
-
-
-def data_dir(name: str) -> str:
-    """Folder of one data set (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .appName("ticketlake-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ticketlake-ckpt-"))
-    yield session
-
-
-@pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="ticketlake-test-")
-
-
-def duck(base: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL over the tables of ``base`` registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return datetime(v.year, v.month, v.day)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(df, columns=None) -> list[tuple]:
-    columns = columns or df.columns
-    out = []
-    for r in df.select(*columns).collect():
-        out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same(df, expected: pd.DataFrame, columns=None):
-    """Same multiset of rows (order-insensitive, doubles to 6 places)."""
-    columns = columns or df.columns
-    got = spark_rows(df, columns)
-    want = rows_of(expected, columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+__all__ = ["scratch", "spark"]

@@ -11,7 +11,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from sparkcheck import assert_same, data_dir, duck
 
 MODULES = [
     "ticketlake.plans.report",

@@ -159,3 +159,15 @@ r AS (SELECT incident_id, src, bool_or(src = 0) OVER (PARTITION BY incident_id)
       FROM c)
 SELECT incident_id, CASE WHEN NOT had_current THEN 'inserted' WHEN src = 1 THEN 'updated'
   ELSE 'unchanged' END AS change FROM r WHERE rn = 1"""
+_FACT_REST = (
+    "incident_number", "short_description", "state", "state_label", "priority", "priority_label",
+    "urgency", "impact", "category", "subcategory", "created_at", "incident_age_days",
+)
+GOLD_MERGE_LOAD_SQL = f"""WITH {gold_cte()}, c AS (
+  SELECT * REPLACE (created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at),
+    0 AS src FROM fact_incidents
+  UNION ALL SELECT *, 1 FROM gold),
+r AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY updated_at DESC NULLS LAST, src DESC,
+  {", ".join(f"{c} DESC NULLS LAST" for c in _FACT_REST)}) AS rn FROM c)
+SELECT * EXCLUDE (rn, src) REPLACE (CAST(floor((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(created_at))
+  / 86400000000.0) AS INTEGER) AS incident_age_days) FROM r WHERE rn = 1"""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import RAW_FIELDS
+from ticketlake.sources.files import filesystem
 
 META_FIELDS = ("source", "entity", "ingestion_timestamp", "batch_id", "record_count")
 RAW_STRUCT = "struct<" + ",".join(f"{f}:string" for f in RAW_FIELDS) + ">"
@@ -95,14 +96,6 @@ def envelopes_from_tables(batches: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("batch_key", envelope_json(rows, metadata_struct(), F.col("array_name")).alias("body"))
 
 
-def _fs_root(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" not in root and not root.startswith("file:"):
-        root = "file://" + os.path.abspath(root)
-    return pafs.FileSystem.from_uri(root)
-
-
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each (batch_key, body) row as the UTF-8 file ``root/batch_key``.
 
@@ -112,7 +105,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     def write(batches):
         import pandas as pd
 
-        fs, base = _fs_root(root)
+        fs, base = filesystem(root)
         for pdf in batches:
             sizes = []
             for key, body in zip(pdf["batch_key"], pdf["body"]):

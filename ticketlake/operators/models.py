@@ -84,11 +84,19 @@ def predict_categories(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     return scored.select("sys_id", "predicted_category")
 
 
-def classify_held_out(silver: DataFrame, model_path: str | None = None) -> DataFrame:
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Persist a fitted pipeline and score with the stored copy.
+
+    The stored copy carries no training summary, which keeps the scoring
+    closure free of session state.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def classify_held_out(silver: DataFrame, model_path: str) -> DataFrame:
     """Train on the labelled incidents outside the held-out set, predict it."""
-    model = train_category_model(silver)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = save_and_reload(train_category_model(silver), model_path)
     return predict_categories(model, silver.where(held_out()))
 
 

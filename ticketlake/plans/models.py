@@ -31,7 +31,6 @@ def sla_breach_prediction(spark: SparkSession, base: str) -> DataFrame:
     silver = clean.bronze_to_silver(records)
     resolved = history.resolution_times(history.dated_versions(records), silver)
     training = models.sla_training_rows(resolved, fact_rows(spark, base))
-    model = models.train_sla_model(training)
-    model.write().overwrite().save(new_work_dir(spark, "sla_model"))
+    model = models.save_and_reload(models.train_sla_model(training), new_work_dir(spark, "sla_model"))
     warehouse = latest_fact_rows(read_table(spark, base, FACT_INCIDENTS))
     return models.score_open_incidents(model, warehouse, AS_OF).where(F.col("incident_id").isNotNull())

@@ -97,3 +97,13 @@ a AS (SELECT scan_id, any_value(pipeline_name) AS pipeline_name,
 SELECT a.*, CAST(coalesce(r.rows, 0) AS BIGINT) AS rows, st.status,
   CAST(CASE WHEN st.status = 'failed' THEN st.stop END AS INTEGER) AS failed_offset
 FROM a JOIN st USING (scan_id) LEFT JOIN r USING (scan_id)"""
+SCAN_CHECKPOINT_VALUES_SQL = f"""WITH e AS ({REST_INCREMENTAL_SCAN_SQL})
+SELECT scan_id, CAST(count(*) AS BIGINT) AS elements,
+  max(sys_updated_on) FILTER (WHERE sys_updated_on <> '') AS text_max,
+  max(try_strptime(CASE WHEN regexp_full_match(sys_updated_on,
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN sys_updated_on END,
+    '%Y-%m-%d %H:%M:%S')) AS parsed_max,
+  coalesce(max(sys_updated_on) FILTER (WHERE sys_updated_on <> '') = strftime(max(try_strptime(
+    CASE WHEN regexp_full_match(sys_updated_on, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    THEN sys_updated_on END, '%Y-%m-%d %H:%M:%S')), '%Y-%m-%d %H:%M:%S'), false) AS text_is_time
+FROM e GROUP BY 1"""

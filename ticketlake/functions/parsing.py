@@ -69,10 +69,9 @@ def parse_code(c: str | Column) -> Column:
     values outside the 32-bit range give null.
     """
     t = F.trim(_col(c))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits))
-    return F.when(t.rlike(_NUMBER_SHAPE), whole.try_cast("int"))
+    whole = F.substring_index(t, ".", 1)  # sign and integer digits, possibly empty
+    no_digits = ~whole.rlike("[0-9]")  # '.5', '+.5': integer part 0
+    return F.when(t.rlike(_NUMBER_SHAPE), F.coalesce(whole.try_cast("int"), F.when(no_digits, F.lit(0))))
 
 
 def time_is_valid(c: str | Column) -> Column:
@@ -84,8 +83,9 @@ def parse_time(c: str | Column) -> Column:
     """UTC timestamp for strict ``yyyy-MM-dd HH:mm:ss`` text, else null.
 
     The shape check rejects ISO ``T``/``Z`` forms, fractions and padding; the
-    parser rejects impossible dates such as 2024-02-30.  The session time zone
-    must be UTC (see ``ticketlake.session.use_utc``).
+    cast (Spark's own timestamp reader, much cheaper than a pattern formatter)
+    rejects impossible instants such as 2024-02-30 or 24:00:00.  The session
+    time zone must be UTC (see ``ticketlake.session.use_utc``).
     """
     c = _col(c)
-    return F.when(c.rlike(_TIME_SHAPE), F.try_to_timestamp(c, F.lit(TIME_FORMAT)))
+    return F.when(c.rlike(_TIME_SHAPE), c.try_cast("timestamp"))

@@ -88,10 +88,19 @@ def add_date_parts(df: DataFrame, ts: str = UPDATED) -> DataFrame:
     )
 
 
-def bronze_to_silver(records: DataFrame, key: str = KEY) -> DataFrame:
-    """Clean raw versions into one typed row per incident with date parts."""
+def bronze_to_silver(records: DataFrame, key: str = KEY, columns=None) -> DataFrame:
+    """Clean raw versions into one typed row per incident with date parts.
+
+    ``columns`` narrows Silver to those fields (plus the key and the version
+    order) before deduplication.  The winning row travels through the shuffle
+    whole, and Catalyst cannot prune inside it, so a figure that needs three
+    fields should not carry multi-KB descriptions along.
+    """
     if key not in records.columns:
         raise ValueError(f"input has no {key!r} column; columns are {records.columns}")
+    if columns is not None:
+        wanted = [key, *VERSION_ORDER, *columns]
+        records = records.select(*[c for c in records.columns if c in wanted])
     typed = require_key(clean_fields(records), key)
     latest = latest_per_key(typed, key)
     silver = add_date_parts(latest)

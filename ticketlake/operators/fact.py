@@ -98,9 +98,21 @@ def add_labels(
     return df
 
 
+SILVER_TYPES = {
+    "sys_id": "string", "number": "string", "short_description": "string", "state": "int",
+    "priority": "int", "urgency": "int", "impact": "int", "category": "string",
+    "subcategory": "string", "sys_created_on": "timestamp", "sys_updated_on": "timestamp",
+}
+
+
 def build_fact(silver: DataFrame, as_of: datetime, code_labels: DataFrame | None = None) -> DataFrame:
-    """The 14 fact columns from cleaned incidents, one row per Silver row."""
-    labelled = add_labels(silver, code_labels)
+    """The 14 fact columns from cleaned incidents, one row per Silver row.
+
+    Silver fields left out by a narrowed Silver (see ``bronze_to_silver``)
+    come out null; figures built on a narrowed Silver must not use them.
+    """
+    missing = {c: F.lit(None).cast(t) for c, t in SILVER_TYPES.items() if c not in silver.columns}
+    labelled = add_labels(silver.withColumns(missing) if missing else silver, code_labels)
     return labelled.select(
         F.col("sys_id").alias("incident_id"),
         F.col("number").alias("incident_number"),

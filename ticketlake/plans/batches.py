@@ -37,7 +37,7 @@ def batch_high_water_marks(spark: SparkSession, base: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
     batches, records = _tables(spark, base)
-    return bat.layer_row_counts(batches, records, clean.bronze_to_silver(records))
+    return bat.layer_row_counts(batches, records, clean.bronze_to_silver(records, columns=()))
 
 
 def batch_manifest_check(spark: SparkSession, base: str) -> DataFrame:

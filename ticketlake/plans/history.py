@@ -34,13 +34,14 @@ def reopened_incidents(spark: SparkSession, base: str) -> DataFrame:
 
 def resolution_times(spark: SparkSession, base: str) -> DataFrame:
     records = _records(spark, base)
-    return history.resolution_times(history.dated_versions(records), clean.bronze_to_silver(records))
+    silver = clean.bronze_to_silver(records, columns=("sys_created_on",))
+    return history.resolution_times(history.dated_versions(records), silver)
 
 
 def resolution_time_by_priority(spark: SparkSession, base: str) -> DataFrame:
     """Mean and lower-median hours to first closure per current priority label."""
     records = _records(spark, base)
-    silver = clean.bronze_to_silver(records)
+    silver = clean.bronze_to_silver(records, columns=("sys_created_on", "priority"))
     times = history.resolution_times(history.dated_versions(records), silver)
     labels = fact_ops.build_fact(silver, AS_OF, read_table(spark, base, CODE_LABELS)).select(
         "incident_id", "priority_label"

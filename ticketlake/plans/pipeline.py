@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,19 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, INCIDENT_RECORDS)
 
 
-def silver_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Silver as a lazy DataFrame (no write)."""
-    return clean.bronze_to_silver(_records(spark, base))
+# Silver fields the headline figures and the quality rules read.
+FIGURE_FIELDS = ("state", "priority", "sys_created_on")
 
 
-def fact_rows(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+def silver_rows(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Silver as a lazy DataFrame (no write), optionally narrowed."""
+    return clean.bronze_to_silver(_records(spark, base), columns=columns)
+
+
+def fact_rows(spark: SparkSession, base: str, as_of: datetime = AS_OF, columns=None) -> DataFrame:
     """Gold rows built from the landed versions (no write)."""
     labels = read_table(spark, base, CODE_LABELS)
-    return fact_ops.build_fact(silver_rows(spark, base), as_of, labels)
+    return fact_ops.build_fact(silver_rows(spark, base, columns), as_of, labels)
 
 
 def bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
@@ -57,16 +62,16 @@ def gold_fact_build(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_to_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline figures straight from the landed raw versions."""
-    return rep.headline_kpis(fact_rows(spark, base))
+    return rep.headline_kpis(fact_rows(spark, base, columns=FIGURE_FIELDS))
 
 
 def silver_quality_check(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quality_report(silver_rows(spark, base))
+    return quality.quality_report(silver_rows(spark, base, columns=FIGURE_FIELDS))
 
 
 def silver_partition_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per (year, month, day) partition of Silver, unknown dates included."""
-    return silver_rows(spark, base).groupBy("year", "month", "day").agg(
+    return silver_rows(spark, base, columns=()).groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -88,10 +93,19 @@ def load_gold(
     as_of: datetime,
     thresholds=LOAD_THRESHOLDS,
 ) -> int:
-    """Gate Silver, merge its fact rows into ``current`` and commit a snapshot."""
-    quality.enforce_quality(quality.quality_report(silver), thresholds)
-    changes = fact_ops.build_fact(silver, as_of, code_labels)
-    return table.commit(fact_ops.merge_facts(current, changes, as_of))
+    """Gate Silver, merge its fact rows into ``current`` and commit a snapshot.
+
+    Silver is persisted (memory, spilling to disk) across the gate and the
+    load so the raw versions are cleaned once; a lost executor only means
+    recomputing its share from the lineage.
+    """
+    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quality.enforce_quality(quality.quality_report(silver), thresholds)
+        changes = fact_ops.build_fact(silver, as_of, code_labels)
+        return table.commit(fact_ops.merge_facts(current, changes, as_of))
+    finally:
+        silver.unpersist()
 
 
 def gold_merge_load(spark: SparkSession, base: str) -> DataFrame:

@@ -71,8 +71,11 @@ def previous_in_order(
     d = df.withColumn("_chunk", chunk)
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     d = d.withColumn("_prev_in", F.lag(F.struct(*carry)).over(inside))
+    # The summary reads the window's output (rows whose in-chunk predecessor is
+    # missing: exactly the chunk's first row), so it shares the window's
+    # shuffle instead of scanning and shuffling the input a second time.
     bounds = d.groupBy(*keys, "_chunk").agg(
-        F.min(F.struct(*order)).alias("_first"),
+        F.min(F.when(F.col("_prev_in").isNull(), F.struct(*order))).alias("_first"),
         F.max(F.struct(F.struct(*order).alias("o"), F.struct(*carry).alias("v"))).alias("_last"),
     )
     across = Window.partitionBy(*keys).orderBy("_first")

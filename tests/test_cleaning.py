@@ -103,3 +103,24 @@ def test_quarantine_lists_each_bad_value(spark):
     rows = raw([("", "n/a", "x", "bad", "k1", 0), ("a", "8", "x", "2024-01-01 10:00:00", "k1", 1)])
     q = {(r["record_index"], r["reason"], r["raw_value"]) for r in quality.quarantine_reasons(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
     assert q == {(0, "blank_key", ""), (0, "bad_state", "n/a"), (0, "bad_updated", "bad")}
+
+
+def test_union_batches_keeps_duplicates_and_missing_columns(spark):
+    a = spark.createDataFrame([("x", "1")], "sys_id string, state string")
+    b = spark.createDataFrame([("x",), ("y",)], "sys_id string")
+    rows = sorted((tuple(r) for r in clean.union_batches(a, a, b).collect()), key=lambda r: (r[0], r[1] or ""))
+    assert rows == [("x", None), ("x", "1"), ("x", "1"), ("y", None)]
+
+
+def test_fact_table_from_the_catalog(spark):
+    from ticketlake.sources.tables import read_fact_table
+
+    rows = [("i1", "INC1", "d", 1, "New", 1, "Critical", 1, 1, "Network", "s", None, None, None)]
+    schema = (
+        "incident_id string, incident_number string, short_description string, state int, state_label string, "
+        "priority int, priority_label string, urgency int, impact int, category string, subcategory string, "
+        "created_at timestamp, updated_at timestamp, incident_age_days int"
+    )
+    spark.createDataFrame(rows, schema).withColumn("extra", F.lit(1)).createOrReplaceTempView("fact_view")
+    df = read_fact_table(spark, table="fact_view")
+    assert df.columns[0] == "incident_id" and "extra" not in df.columns and df.count() == 1

@@ -47,11 +47,17 @@ def test_job_matches_reference_sql(spark, job, sql, dataset):
     if job.__name__ in TIED_POSITIONS:
         got, want = _first_position_of_ties(got.toPandas(), want, TIED_POSITIONS[job.__name__])
         got = spark.createDataFrame(got)
+    if job.__name__ in HIDDEN_TIES:
+        positions = sorted(r[0] for r in got.select("position").collect())
+        assert positions == list(range(1, len(positions) + 1))
+        got, want = got.drop("position"), want.drop(columns=["position"])
     assert_same(got, want)
 
 
 # Jobs whose position may order rows tied on these columns either way.
 TIED_POSITIONS = {"gold_recent_first": ["updated_at", "incident_id"]}
+# Jobs whose order columns are not in the output: positions checked as 1..n.
+HIDDEN_TIES = {"incident_details"}
 
 
 def _first_position_of_ties(got, want, keys):

@@ -109,6 +109,18 @@ def bronze_to_silver(records: DataFrame, key: str = KEY, columns=None) -> DataFr
     return silver.select(*ordered, *extra)
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Rows of several batches or runs together, duplicates kept.
+
+    Columns are matched by name; a column missing from a batch comes out null,
+    so batches landed before a field was added still line up.
+    """
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def cleaned_versions(records: DataFrame) -> DataFrame:
     """Every raw version typed by the cleaning rules, not deduplicated."""
     return clean_fields(records)

@@ -278,3 +278,31 @@ def filter_options(
         .select("o.facet", "o.value")
         .distinct()
     )
+
+
+# Detail list columns: (display name, fact column).  ID shows the ticket number.
+DETAIL_COLUMNS = (
+    ("ID", "incident_number"),
+    ("Description", "short_description"),
+    ("State", "state_label"),
+    ("Priority", "priority_label"),
+    ("Category", "category"),
+    ("Urgency", "urgency"),
+    ("Impact", "impact"),
+    ("Age (days)", "incident_age_days"),
+)
+
+
+def incident_details(fact: DataFrame, filters: ReportFilters = DEFAULT_FILTERS) -> DataFrame:
+    """The report's detail rows: nine display columns, creation cut to the minute.
+
+    Rows keep ``updated_at`` and ``incident_id`` so callers can order them
+    most recently updated first (see ``plans.report.incident_details``).
+    """
+    rows = apply_filters(fact, filters)
+    return rows.select(
+        *[F.col(src).alias(name) for name, src in DETAIL_COLUMNS],
+        F.date_format("created_at", "yyyy-MM-dd HH:mm").alias("Created"),
+        "updated_at",
+        "incident_id",
+    )

@@ -100,6 +100,13 @@ def gold_recent_first(spark: SparkSession, base: str) -> DataFrame:
     return with_position(fact, [F.desc_nulls_last("updated_at"), F.asc("incident_id")])
 
 
+def incident_details(spark: SparkSession, base: str) -> DataFrame:
+    """Detail list of the example report view, most recently updated first."""
+    rows = rep.incident_details(_fact(spark, base), REPORT_FILTERS)
+    ordered = with_position(rows, [F.desc_nulls_last("updated_at"), F.asc("incident_id")])
+    return ordered.select("position", *[name for name, _ in rep.DETAIL_COLUMNS], "Created")
+
+
 def incident_age_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Stored against recomputed age of every fact row at the report clock."""
     return fact_ops.age_refresh_report(_fact(spark, base), AS_OF)
@@ -173,3 +180,8 @@ INCIDENT_AGE_REFRESH_SQL = """SELECT incident_id, created_at, incident_age_days
   incident_age_days IS DISTINCT FROM CAST(floor((epoch_us(TIMESTAMPTZ '2024-07-01 00:00:00+00')
        - epoch_us(created_at)) / 86400000000.0) AS INTEGER) AS age_changed
 FROM fact_incidents"""
+INCIDENT_DETAILS_SQL = f"""SELECT row_number() OVER (ORDER BY updated_at DESC NULLS LAST, incident_id) AS position,
+  incident_number AS "ID", short_description AS "Description", state_label AS "State",
+  priority_label AS "Priority", category AS "Category", urgency AS "Urgency", impact AS "Impact",
+  incident_age_days AS "Age (days)", strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS "Created"
+FROM {_VIEW} f"""

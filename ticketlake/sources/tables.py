@@ -24,3 +24,22 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None) -> DataF
     """Read table ``name`` from ``base``; ``columns`` limits the scan."""
     df = spark.read.parquet(table_path(base, name))
     return df.select(*columns) if columns else df
+
+
+def read_fact_table(spark: SparkSession, table: str | None = None, jdbc: dict | None = None) -> DataFrame:
+    """The warehouse fact table from the catalog or over JDBC, 14 columns.
+
+    ``table`` names a catalog table (``schema.fact_incidents``).  ``jdbc`` holds
+    reader options (``url``, ``dbtable``, ``user``, ``password``, and for a
+    parallel read ``partitionColumn``/``lowerBound``/``upperBound``/
+    ``numPartitions``) for a warehouse outside the cluster.
+    """
+    from ticketlake.operators.fact import FACT_COLUMNS
+
+    if jdbc is not None:
+        df = spark.read.format("jdbc").options(**jdbc).load()
+    elif table is not None:
+        df = spark.table(table)
+    else:
+        raise ValueError("name a catalog table or give JDBC options")
+    return df.select(*FACT_COLUMNS)

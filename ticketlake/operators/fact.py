@@ -76,12 +76,17 @@ def add_labels(
     targets=(("state", "state_label"), ("priority", "priority_label")),
     default: str = UNKNOWN,
 ) -> DataFrame:
-    """Add a label column for each (code column, label column) pair."""
-    maps = (
-        {"state": DEFAULT_STATE_LABELS, "priority": DEFAULT_PRIORITY_LABELS}
-        if code_labels is None
-        else label_maps(code_labels)
-    )
+    """Add a label column for each (code column, label column) pair.
+
+    ``code_labels`` is the code-label table, a mapping already built from it by
+    ``label_maps`` (reused across many loads), or None for the documented lists.
+    """
+    if code_labels is None:
+        maps = {"state": DEFAULT_STATE_LABELS, "priority": DEFAULT_PRIORITY_LABELS}
+    elif isinstance(code_labels, dict):
+        maps = code_labels
+    else:
+        maps = label_maps(code_labels)
     if maps is not None:
         return df.withColumns(
             {out: label_case(code, maps.get(code, {}), default) for code, out in targets}

@@ -141,3 +141,54 @@ def version_history(records: DataFrame, number: str) -> DataFrame:
     return ranked.select(
         "version_rank", "sys_id", "state", "priority", "sys_updated_on", "batch_key", "record_index"
     )
+
+
+def daily_open_backlog_by(versions: DataFrame, label: Column, name: str) -> DataFrame:
+    """Open incidents at the end of each day, split by a label of the version.
+
+    The label is taken from the incident's last version of the day.  An
+    incident that stays open but changes label moves one unit from the old
+    label to the new one that day.  Every (day, label) pair of the range is
+    present, zeros included, for the labels that ever hold an open incident.
+    """
+    day_end = (
+        versions.withColumn("day", F.to_date("sys_updated_on"))
+        .withColumn("_label", label)
+        .groupBy("sys_id", "day")
+        .agg(F.max(F.struct(*VERSION_ORDER, "state", "_label")).alias("_last"))
+        .select(
+            "sys_id", "day",
+            (~F.col("_last.state").eqNullSafe(CLOSED_CODE)).alias("open"),
+            F.col("_last._label").alias("_label"),
+        )
+    )
+    by_incident = Window.partitionBy("sys_id").orderBy("day")
+    stepped = day_end.select(
+        "day", "open", "_label",
+        F.lag("open").over(by_incident).alias("_was_open"),
+        F.lag("_label").over(by_incident).alias("_was_label"),
+    )
+    moves = stepped.select(
+        "day",
+        F.explode(
+            F.array(
+                F.when(F.col("open"), F.struct(F.col("_label").alias("_label"), F.lit(1).alias("delta"))),
+                F.when(F.coalesce(F.col("_was_open"), F.lit(False)), F.struct(F.col("_was_label").alias("_label"), F.lit(-1).alias("delta"))),
+            )
+        ).alias("m"),
+    ).where(F.col("m").isNotNull())
+    deltas = moves.groupBy("day", F.col("m._label").alias("_label")).agg(F.sum("m.delta").alias("delta"))
+    bounds = versions.agg(
+        F.to_date(F.min("sys_updated_on")).alias("lo"), F.to_date(F.max("sys_updated_on")).alias("hi")
+    ).first()  # one row: the calendar range
+    if bounds["lo"] is None:
+        return deltas.select("day", F.col("_label").alias(name), F.col("delta").cast("bigint").alias("open_incidents")).limit(0)
+    span = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    # Every day of the range for every label: bounded by calendar and label list.
+    grid = deltas.select("_label").distinct().select("_label", F.explode(span).alias("day"))
+    running = Window.partitionBy("_label").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.join(deltas, ["day", "_label"], "left").select(
+        "day",
+        F.col("_label").alias(name),
+        F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("bigint").alias("open_incidents"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.operators import clean, history
 from ticketlake.operators import fact as fact_ops
@@ -60,6 +61,18 @@ def daily_open_backlog(spark: SparkSession, base: str) -> DataFrame:
     return history.daily_open_backlog(_versions(spark, base))
 
 
+def daily_open_backlog_by_priority(spark: SparkSession, base: str) -> DataFrame:
+    """Open incidents at the end of each day per priority label of that day."""
+    prepare(spark)
+    records = read_table(spark, base, INCIDENT_RECORDS)
+    versions = fact_ops.add_labels(
+        history.dated_versions(records),
+        read_table(spark, base, CODE_LABELS),
+        targets=(("priority", "priority_label"),),
+    )
+    return history.daily_open_backlog_by(versions, F.col("priority_label"), "priority_label")
+
+
 def incident_version_history(spark: SparkSession, base: str) -> DataFrame:
     return history.version_history(_records(spark, base), HISTORY_NUMBER)
 
@@ -108,3 +121,20 @@ INCIDENT_VERSION_HISTORY_SQL = f"""WITH {TYPED_CTE}
 SELECT row_number() OVER (ORDER BY sys_updated_on DESC NULLS LAST, batch_key DESC, record_index DESC)
   AS version_rank, sys_id, state, priority, sys_updated_on, batch_key, record_index
 FROM typed WHERE number = '{HISTORY_NUMBER}'"""
+DAILY_OPEN_BACKLOG_BY_PRIORITY_SQL = f"""WITH {_VERSIONS},
+days AS (SELECT CAST(unnest(generate_series(min(CAST(sys_updated_on AS DATE)),
+  max(CAST(sys_updated_on AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+l AS (SELECT sys_id, CAST(sys_updated_on AS DATE) AS day, state,
+  coalesce((SELECT label FROM code_labels c WHERE c.code_set = 'priority' AND c.code = v.priority LIMIT 1), 'Unknown')
+    AS priority_label,
+  row_number() OVER (PARTITION BY sys_id, CAST(sys_updated_on AS DATE)
+    ORDER BY sys_updated_on DESC, batch_key DESC, record_index DESC) AS rn FROM v),
+e AS (SELECT sys_id, day, state, priority_label FROM l WHERE rn = 1),
+g AS (SELECT days.day, i.sys_id FROM days CROSS JOIN (SELECT DISTINCT sys_id FROM e) i),
+j AS (SELECT g.day, e.day AS seen, e.state, e.priority_label FROM g
+  ASOF LEFT JOIN e ON g.sys_id = e.sys_id AND g.day >= e.day),
+o AS (SELECT day, priority_label FROM j WHERE seen IS NOT NULL AND state IS DISTINCT FROM 7),
+labels AS (SELECT DISTINCT priority_label FROM o)
+SELECT days.day, labels.priority_label, CAST(count(o.day) AS BIGINT) AS open_incidents
+FROM days CROSS JOIN labels LEFT JOIN o ON o.day = days.day AND o.priority_label = labels.priority_label
+GROUP BY 1, 2"""

@@ -106,3 +106,19 @@ def test_envelopes_keep_nulls_non_ascii_and_both_array_names(spark, scratch):
     assert set(got) == {"a", "b"}
     assert got["a"].short_description == rows[0][2] and got["a"].number is None and got["a"].source == "x"
     assert got["b"].category == "\t" and got["b"].source is None and got["b"].short_description == "  "
+
+
+def test_gold_stream_with_compaction_and_restart(spark, scratch):
+    from ticketlake.streaming import gold as gold_stream
+
+    base = data_dir("sf0.001")
+    files = bronze.envelopes_from_tables(read_table(spark, base, BRONZE_BATCHES), read_table(spark, base, INCIDENT_RECORDS))
+    landing, root, ckpt = f"{scratch}/landing", f"{scratch}/gold", f"{scratch}/ckpt"
+    cut = "bronze/desk00/incidents/year=2024/month=04"
+    labels = read_table(spark, base, CODE_LABELS)
+    bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
+    gold_stream.upsert_stream(spark, landing, root, ckpt, pipeline.AS_OF, labels, files_per_trigger=4, compact_every=2)
+    bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
+    table = gold_stream.upsert_stream(spark, landing, root, ckpt, pipeline.AS_OF, labels, files_per_trigger=4, compact_every=2)
+    assert table.covered_epoch() >= 1  # at least one compaction happened
+    assert_same(table.read(), duck(base, pipeline.GOLD_FACT_BUILD_SQL))

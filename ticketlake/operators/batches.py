@@ -34,7 +34,7 @@ META_FIELDS = ("source", "entity", "ingestion_timestamp", "batch_id", "record_co
 def source_of(batch_key: str | Column = "batch_key") -> Column:
     """Second '/'-segment of a batch key: the source instance (``deskNN``)."""
     c = F.col(batch_key) if isinstance(batch_key, str) else batch_key
-    return F.split(c, "/").getItem(1)
+    return F.substring_index(F.substring_index(c, "/", 2), "/", -1)
 
 
 def folder_of(batch_key: str | Column = "batch_key") -> Column:

@@ -139,13 +139,15 @@ def scan_completeness(pages: DataFrame) -> DataFrame:
         .otherwise(F.lit("full"))
         .alias("kind"),
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("sysparm_offset").alias("pages"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
     )
+    finals = final_pages(classified)  # one row per (scan, offset)
+    pages = finals.groupBy("scan_id").agg(F.count(F.lit(1)).alias("pages"))
     kept = _kept_pages(classified).groupBy("scan_id").agg(F.sum("elements").alias("_rows"))
-    stops = scan_stops(final_pages(classified))
+    stops = scan_stops(finals)
     return (
-        per_scan.join(stops, "scan_id", "left")
+        per_scan.join(pages, "scan_id", "left")
+        .join(stops, "scan_id", "left")
         .join(kept, "scan_id", "left")
         .select(
             "scan_id", "pipeline_name", "kind", "requests", "pages", "retries",

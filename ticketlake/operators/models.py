@@ -90,7 +90,7 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     The stored copy carries no training summary, which keeps the scoring
     closure free of session state.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return PipelineModel.load(path)
 
 

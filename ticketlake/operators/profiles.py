@@ -41,18 +41,22 @@ def incident_number_conflicts(records: DataFrame) -> DataFrame:
 
 
 def version_churn(records: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` incidents with the most landed rows."""
+    """The ``top`` incidents with the most landed rows.
+
+    Distinct update times are counted in two grouped steps, (incident, time)
+    then incident, so a hot incident is reduced map-side at each step.
+    """
     key = F.col("sys_id")
-    ts = parse_time("sys_updated_on")
-    per_key = (
+    per_time = (
         records.where(key.isNotNull() & ~is_blank(key))
-        .groupBy("sys_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(ts).alias("distinct_updates"),
-            F.min(ts).alias("first_update"),
-            F.max(ts).alias("last_update"),
-        )
+        .groupBy("sys_id", parse_time("sys_updated_on").alias("_ts"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    per_key = per_time.groupBy("sys_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("_ts").alias("distinct_updates"),
+        F.min("_ts").alias("first_update"),
+        F.max("_ts").alias("last_update"),
     )
     order = [F.desc("rows"), F.asc("sys_id")]
     ranked = page(per_key, order, 0, top, "rank")

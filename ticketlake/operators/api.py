@@ -123,7 +123,7 @@ def completed_scan_elements(pages: DataFrame, incremental: bool) -> DataFrame:
     if not incremental:
         return rows
     bounds = scoped.groupBy("scan_id").agg(
-        parse_time(F.regexp_extract(F.first("sysparm_query"), r"sys_updated_on>=([^^]*)", 1)).alias("lower_bound")
+        parse_time(F.regexp_extract(F.max("sysparm_query"), r"sys_updated_on>=([^^]*)", 1)).alias("lower_bound")
     )
     return rows.join(bounds, "scan_id").select(
         "scan_id", "page_offset", "element_index", "lower_bound", *RAW_FIELDS
@@ -134,7 +134,7 @@ def scan_completeness(pages: DataFrame) -> DataFrame:
     """Per scan: requests, pages, retries, rows kept, status and failing offset."""
     classified = classify_responses(pages)
     per_scan = pages.groupBy("scan_id").agg(
-        F.first("pipeline_name").alias("pipeline_name"),
+        F.max("pipeline_name").alias("pipeline_name"),
         F.when(F.max(F.col("sysparm_query").isNotNull().cast("int")) == 1, F.lit("incremental"))
         .otherwise(F.lit("full"))
         .alias("kind"),
@@ -142,11 +142,11 @@ def scan_completeness(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("attempt") > 1).alias("retries"),
     )
     finals = final_pages(classified)  # one row per (scan, offset)
-    pages = finals.groupBy("scan_id").agg(F.count(F.lit(1)).alias("pages"))
+    page_counts = finals.groupBy("scan_id").agg(F.count(F.lit(1)).alias("pages"))
     kept = _kept_pages(classified).groupBy("scan_id").agg(F.sum("elements").alias("_rows"))
     stops = scan_stops(finals)
     return (
-        per_scan.join(pages, "scan_id", "left")
+        per_scan.join(page_counts, "scan_id", "left")
         .join(stops, "scan_id", "left")
         .join(kept, "scan_id", "left")
         .select(

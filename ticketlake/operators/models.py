@@ -56,7 +56,7 @@ def category_pipeline() -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="short_description", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=60, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=20, regParam=0.001),
         ]
     )
 

@@ -20,6 +20,7 @@ MODULES = [
     "ticketlake.plans.batches",
     "ticketlake.plans.ingest",
     "ticketlake.plans.api",
+    "ticketlake.plans.models",
 ]
 
 

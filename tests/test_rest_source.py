@@ -97,3 +97,15 @@ def test_gives_up_after_four_attempts(scratch):
     with pytest.raises(rest.ApiError):
         rest.fetch_page(lambda p: (503, ""), rest.page_params(0, 10, None), waits.append)
     assert waits == [1.0, 2.0, 4.0]
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_exact_multiple_ends_with_an_empty_page(spark, scratch, partitions):
+    log = f"{scratch}/log"
+    rest.register(spark, Pages(20, log))
+    rows = rest.read_incidents(spark, partitions=partitions).collect()
+    assert sorted(r.number for r in rows) == [f"INC{i:03d}" for i in range(1, 21)]
+    offsets = sorted(p["sysparm_offset"] for p in requests(log))
+    assert offsets[:3] == [0, 10, 20]
+    if partitions == 1:
+        assert offsets == [0, 10, 20]

@@ -108,6 +108,23 @@ def sla_features(fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame
     ).withColumn("category_key", F.coalesce(F.col("category"), F.lit("Unknown")))
 
 
+def sla_compliance(resolved: DataFrame, fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
+    """Per priority label with a target: closed incidents, breaches, breach share.
+
+    ``resolved`` holds (sys_id, resolution_hours) to first closure; the label
+    is the incident's current one in ``fact``.
+    """
+    rows = sla_features(fact.select("incident_id", "priority_label", "category"), targets).join(
+        resolved.select(F.col("sys_id").alias("incident_id"), "resolution_hours"), "incident_id"
+    )
+    breached = F.col("resolution_hours") > F.col("sla_target_hours")
+    return rows.groupBy("priority_label").agg(
+        F.max("sla_target_hours").alias("sla_target_hours"),
+        F.count(F.lit(1)).alias("closed_incidents"),
+        F.count_if(breached).alias("breached"),
+    ).withColumn("breach_pct", F.col("breached") * 100.0 / F.col("closed_incidents"))
+
+
 def sla_pipeline() -> Pipeline:
     """Priority, urgency, impact and category -> logistic regression."""
     return Pipeline(

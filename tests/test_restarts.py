@@ -122,3 +122,36 @@ def test_gold_stream_with_compaction_and_restart(spark, scratch):
     table = gold_stream.upsert_stream(spark, landing, root, ckpt, pipeline.AS_OF, labels, files_per_trigger=4, compact_every=2)
     assert table.covered_epoch() >= 1  # at least one compaction happened
     assert_same(table.read(), duck(base, pipeline.GOLD_FACT_BUILD_SQL))
+
+
+def test_stream_figures_by_deltas_match_batch_figures(spark, scratch):
+    from ticketlake.plans._sql import gold_cte
+    from ticketlake.streaming import gold as gold_stream
+
+    base = data_dir("sf0.001")
+    files = bronze.envelopes_from_tables(read_table(spark, base, BRONZE_BATCHES), read_table(spark, base, INCIDENT_RECORDS))
+    landing = f"{scratch}/landing"
+    cut = "bronze/desk00/incidents/year=2024/month=03"
+    labels = read_table(spark, base, CODE_LABELS)
+    record = [gold_stream.kpi_recorder(f"{scratch}/figures"), gold_stream.trend_recorder(f"{scratch}/trend")]
+
+    def both(table, changes, epoch_id):
+        for r in record:
+            r(table, changes, epoch_id)
+
+    def run():
+        gold_stream.upsert_stream(
+            spark, landing, f"{scratch}/gold", f"{scratch}/ckpt", pipeline.AS_OF, labels,
+            on_commit=both, files_per_trigger=3, compact_every=3,
+        )
+
+    bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
+    run()
+    bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
+    run()
+    assert spark.read.parquet(f"{scratch}/figures").select("epoch").distinct().count() > 4
+    figures = gold_stream.figures_from_sums(gold_stream.latest_epoch(spark, f"{scratch}/figures"))
+    assert_same(figures, duck(base, pipeline.RAW_TO_KPIS_SQL))
+    trend_sql = f"""WITH {gold_cte()} SELECT strftime(created_at, '%Y-%m') AS month,
+      CAST(count(*) AS BIGINT) AS incidents FROM gold WHERE created_at IS NOT NULL GROUP BY 1"""
+    assert_same(gold_stream.latest_epoch(spark, f"{scratch}/trend"), duck(base, trend_sql))

@@ -96,17 +96,23 @@ def is_open() -> Column:
     return ~F.col("state_label").eqNullSafe(CLOSED)
 
 
-def kpi_columns() -> list[Column]:
-    """The five headline figures as aggregate expressions."""
+def kpi_counts() -> list[Column]:
+    """The four counting headline figures (additive across row sets)."""
     return [
         F.count(F.lit(1)).alias("total_incidents"),
         F.count_if(is_open()).alias("open_incidents"),
         F.count_if(is_open() & (F.col("priority_label") == CRITICAL)).alias("critical_open"),
-        F.avg("incident_age_days").cast("double").alias("avg_age_days"),
         F.count_if(F.col("state_label") == ON_HOLD).alias("on_hold"),
     ]
 
 
+def kpi_columns() -> list[Column]:
+    """The five headline figures as aggregate expressions."""
+    total, open_, critical, on_hold = kpi_counts()
+    mean_age = F.avg("incident_age_days").cast("double").alias("avg_age_days")
+    return [total, open_, critical, mean_age, on_hold]
+
+
 def headline_kpis(fact: DataFrame, filters: ReportFilters = DEFAULT_FILTERS) -> DataFrame:
     """One row: total, open, critical open, mean age, on hold."""
     return apply_filters(fact, filters).agg(*kpi_columns())

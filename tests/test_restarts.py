@@ -54,15 +54,16 @@ def test_silver_stream_resumes_with_new_files(spark, scratch):
     batches = read_table(spark, base, BRONZE_BATCHES)
     records = read_table(spark, base, INCIDENT_RECORDS)
     files = bronze.envelopes_from_tables(batches, records)
-    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    landing, root, ckpt = f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ckpt"
     cut = "bronze/desk00/incidents/year=2024/month=04"
     bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
-    silver_stream.refresh_silver(spark, landing, log, ckpt, files_per_trigger=40)
-    first_epochs = spark.read.parquet(log).select("epoch").distinct().count()
+    silver_stream.refresh_silver(spark, landing, root, ckpt, files_per_trigger=4, compact_every=3)
+    first_epochs = spark.read.parquet(f"{root}/log").select("epoch").distinct().count()
     bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
-    silver_stream.refresh_silver(spark, landing, log, ckpt, files_per_trigger=40)
-    assert spark.read.parquet(log).select("epoch").distinct().count() > first_epochs
-    assert_same(silver_stream.current_silver(spark, log), duck(base, pipeline.BRONZE_TO_SILVER_SQL))
+    silver_stream.refresh_silver(spark, landing, root, ckpt, files_per_trigger=4, compact_every=3)
+    assert spark.read.parquet(f"{root}/log").select("epoch").distinct().count() > first_epochs
+    assert SnapshotTable(spark, f"{root}/base").current() is not None  # compacted at least once
+    assert_same(silver_stream.current_silver(spark, root), duck(base, pipeline.BRONZE_TO_SILVER_SQL))
 
 
 def _write(path, text):

@@ -90,6 +90,22 @@ def previous_in_order(
     return joined.select(*df.columns, *cols)
 
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large table to a small one, broadcasting the small side after a size check.
+
+    A broadcast hash join never shuffles ``big``, so a join key that holds a
+    large share of its rows cannot pile up in one task.  The small side is
+    counted first (up to ``max_rows + 1`` rows); beyond the limit the join is
+    left to the planner and adaptive execution.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
 def page(df: DataFrame, order: list[Column], offset: int, limit: int, name: str = "position") -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` in ``order``, with their position."""
     head = df.orderBy(*order).limit(offset + limit)

@@ -110,11 +110,12 @@ SILVER_TYPES = {
 }
 
 
-def build_fact(silver: DataFrame, as_of: datetime, code_labels: DataFrame | None = None) -> DataFrame:
+def build_fact(silver: DataFrame, as_of: datetime, code_labels=None, keep=()) -> DataFrame:
     """The 14 fact columns from cleaned incidents, one row per Silver row.
 
     Silver fields left out by a narrowed Silver (see ``bronze_to_silver``)
     come out null; figures built on a narrowed Silver must not use them.
+    ``keep`` names extra Silver columns to carry after the fact columns.
     """
     missing = {c: F.lit(None).cast(t) for c, t in SILVER_TYPES.items() if c not in silver.columns}
     labelled = add_labels(silver.withColumns(missing) if missing else silver, code_labels)
@@ -133,6 +134,7 @@ def build_fact(silver: DataFrame, as_of: datetime, code_labels: DataFrame | None
         F.col("sys_created_on").alias("created_at"),
         F.col("sys_updated_on").alias("updated_at"),
         age_days("sys_created_on", as_of).alias("incident_age_days"),
+        *keep,
     )
 
 

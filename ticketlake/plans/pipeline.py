@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import clean
+from ticketlake.operators.batches import source_of
 from ticketlake.operators import fact as fact_ops
 from ticketlake.operators import quality
 from ticketlake.operators import report as rep
@@ -65,6 +66,16 @@ def raw_to_kpis(spark: SparkSession, base: str) -> DataFrame:
     return rep.headline_kpis(fact_rows(spark, base, columns=FIGURE_FIELDS))
 
 
+def kpis_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures per source instance, from the raw landed versions.
+
+    Each incident counts under the source of its newest landed version.
+    """
+    silver = silver_rows(spark, base, columns=FIGURE_FIELDS).withColumn("source", source_of())
+    labels = read_table(spark, base, CODE_LABELS)
+    return rep.kpis_by(fact_ops.build_fact(silver, AS_OF, labels, keep=("source",)), "source")
+
+
 def silver_quality_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.quality_report(silver_rows(spark, base, columns=FIGURE_FIELDS))
 
@@ -185,3 +196,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY updated_at
   {", ".join(f"{c} DESC NULLS LAST" for c in _FACT_REST)}) AS rn FROM c)
 SELECT * EXCLUDE (rn, src) REPLACE (CAST(floor((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(created_at))
   / 86400000000.0) AS INTEGER) AS incident_age_days) FROM r WHERE rn = 1"""
+KPIS_BY_SOURCE_SQL = f"""WITH {SILVER_CTE},
+l AS (SELECT split_part(s.batch_key, '/', 2) AS source, coalesce(sl.label, 'Unknown') AS state_label,
+  coalesce(pl.label, 'Unknown') AS priority_label, s.sys_created_on AS created_at,
+  CAST(floor((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(s.sys_created_on)) / 86400000000.0) AS INTEGER)
+    AS incident_age_days
+  FROM silver s
+  LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE code_set = 'state') sl ON sl.code = s.state
+  LEFT JOIN (SELECT DISTINCT code, label FROM code_labels WHERE code_set = 'priority') pl ON pl.code = s.priority)
+""" + kpi_select("l WHERE created_at IS NOT NULL AND source IS NOT NULL GROUP BY source").replace(
+    "SELECT ", "SELECT source, ", 1
+)

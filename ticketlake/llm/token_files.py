@@ -5,30 +5,36 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ticketlake.llm.tables import read
-from ticketlake.llm.text import slices, split_words, word_hashes
+from ticketlake.llm.text import Words, slices, split_words, utf8, word_hashes
 from ticketlake.session import new_work_dir
 
 MODEL = "word_bpe_49k.json"
 END_ID = 1
 LONGEST_CODE = 20
 BLOCK_IDS = 512
-KEPT_WORDS = 300_000
+KEPT_PIECES = 1_500_000
+SLOT_BITS = 22
 FILES = "part int, part_start long, doc_id long, n_tokens long, checkpoints array<int>, bits binary"
 
-#: Words of these characters are the same in every Unicode form and alphabet table.
-_PLAIN = regex.compile("[!-~¡-įı-ɏ]+")
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_LETTER, _DIGIT, _SYMBOL, _OTHER = range(1, 5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[0x21:0x7F] = _SYMBOL
+_KIND[0x30:0x3A] = _DIGIT
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KIND[ord("'")] = _OTHER  # may begin a contraction
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 
 
 def _byte_letters() -> dict[int, str]:
@@ -38,56 +44,126 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-class WordTokenizer:
-    """Token ids of white-space separated words, each tokenised once while it is remembered.
+def pieces(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """(the units that the model encodes on their own, whether each is plain).
 
-    For models that drop white space, so that a text's ids are its words' ids
-    in a row.
+    Words of ASCII and the accented letters U+00C0 to U+00FF are lower-cased
+    and cut into runs of letters, single digits and runs of symbols.  Any other
+    word stays whole and as it is, for the tokenizer's own rules.
+    """
+    data, bounds = utf8(column)
+    words = split_words(column)
+    kinds, lower = _KIND[data], _LOWER[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)
+    second = data[lead + 1]
+    lead = lead[(second >= 0x80) & (second != 0x97) & (second != 0xB7)]
+    kinds[lead] = kinds[lead + 1] = _LETTER
+    capital = lead[data[lead + 1] < 0x9F] + 1
+    lower[capital] += 0x20
+    kinds[np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))] = _OTHER  # may begin a special token
+    others = np.concatenate([[0], np.cumsum(kinds == _OTHER)])
+    whole = others[words.ends] > others[words.starts]
+    begins = np.ones(len(data), bool)
+    begins[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[words.starts] += 1
+    edge[words.ends] -= 1
+    inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
+    if whole.any():
+        edge = np.zeros(len(data) + 1, np.int64)
+        np.add.at(edge, words.starts[whole], 1)
+        np.add.at(edge, words.ends[whole], -1)
+        kept = np.cumsum(edge[:-1]) > 0
+        lower[kept] = data[kept]
+        begins[kept] = False
+    begins &= inside
+    begins[words.starts] = True
+    starts = np.flatnonzero(begins)
+    word = np.searchsorted(words.starts, starts, side="right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[word])
+    return Words(lower, starts, ends, np.searchsorted(starts, bounds)), ~whole[word]
+
+
+class PieceTokenizer:
+    """Token ids of texts, with every distinct piece tokenised once while it is remembered.
+
+    For models that drop white space and lower-case their input, so that a
+    text's ids are those of its pieces in a row.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.letters, self.pieces, self.words = _byte_letters(), {}, {}
-
-    def ids(self, word: str) -> list[int]:
-        if "<|" in word or not _PLAIN.fullmatch(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        out: list[int] = []
-        for piece in _PIECE.findall(word.lower()):
-            found = self.pieces.get(piece)
-            if found is None:
-                spelt = piece.encode().decode("latin-1").translate(self.letters)
-                found = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(spelt)]
-            out += found
-        return out
+        self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
+        self.forget()
+
+    def forget(self, room: int = KEPT_PIECES) -> None:
+        self.slots = np.full(1 << SLOT_BITS, -1, np.int32)
+        self.hashes = np.zeros(room, np.uint64)
+        self.starts, self.sizes = np.zeros((2, room), np.int64)
+        self.flat, self.count = np.zeros(0, np.uint32), 0
+        self.crowded: dict[int, int] = {}  # pieces whose slot another one holds
+
+    def ids(self, piece: bytes, plain: bool) -> list[int]:
+        if plain:
+            return [t.id for t in self.tokenizer.model.tokenize(piece.decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
+    def learn(self, hashes: np.ndarray, found: list[list[int]]) -> np.ndarray:
+        """Remember pieces; returns their entries."""
+        entries = np.arange(self.count, self.count + len(found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.hashes[entries], self.sizes[entries] = hashes, sizes
+        self.starts[entries] = np.cumsum(sizes) - sizes + len(self.flat)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        self.count += len(found)
+        slot = hashes >> np.uint64(64 - SLOT_BITS)
+        free = self.slots[slot] < 0
+        self.slots[slot[free]] = entries[free]
+        lost = self.slots[slot] != entries
+        self.crowded.update(zip(hashes[lost].tolist(), entries[lost].tolist(), strict=True))
+        return entries
+
+    def entries(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(entry of every piece of all texts, bounds of each text); entries hold until the next call."""
+        parts, plain = pieces(column)
+        hashes = word_hashes(parts) + plain.astype(np.uint64)
+        entry = self.slots[hashes >> np.uint64(64 - SLOT_BITS)]
+        at = np.flatnonzero((entry < 0) | (self.hashes[entry] != hashes))
+        if len(at):
+            missed, first, which = np.unique(hashes[at], return_index=True, return_inverse=True)
+            if self.count + len(missed) > len(self.hashes):
+                self.forget(max(KEPT_PIECES, 2 * len(np.unique(hashes))))
+                return self.entries(column)
+            known = np.array([self.crowded.get(h, -1) for h in missed.tolist()], np.int64)
+            new, first = known < 0, at[first]
+            spans = zip(parts.starts[first[new]].tolist(), parts.ends[first[new]].tolist(), plain[first[new]].tolist(), strict=True)
+            known[new] = self.learn(missed[new], [self.ids(parts.data[a:b].tobytes(), p) for a, b, p in spans])
+            entry[at] = known[which]
+        return entry, parts.firsts
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids per text), without end ids."""
-        words = split_words(column)
-        hashes, first, which = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        if len(self.words) > KEPT_WORDS:
-            self.words, self.pieces = {}, {}
-        known, found = self.words, []
-        for number, at in zip(hashes.tolist(), first.tolist(), strict=True):
-            ids = known.get(number)
-            if ids is None:
-                word = words.data[words.starts[at] : words.ends[at]].tobytes().decode()
-                ids = known[number] = np.array(self.ids(word), np.uint32)
-            found.append(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.concatenate(found) if found else np.zeros(0, np.uint32)
-        starts, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        entry, firsts = self.entries(column)
+        lengths = self.sizes[entry]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        ids = flat[np.arange(totals[-1]) + np.repeat(starts - totals[:-1], lengths)]
-        return ids, np.diff(totals[words.firsts])
+        ids = self.flat[np.arange(totals[-1]) + np.repeat(self.starts[entry] - totals[:-1], lengths)]
+        return ids, np.diff(totals[firsts])
+
+    def counts(self, column: pa.Array) -> np.ndarray:
+        """How often each id occurs in all texts."""
+        entry, _ = self.entries(column)
+        times = np.bincount(entry)
+        met = np.flatnonzero(times)
+        lengths = self.sizes[met]
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[met] - np.cumsum(lengths) + lengths, lengths)
+        return np.bincount(self.flat[at], np.repeat(times[met], lengths)).astype(np.int64)
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker; its remembered words serve all later tasks."""
-    return WordTokenizer(path)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """One tokenizer per Python worker; its remembered pieces serve all later tasks."""
+    return PieceTokenizer(path)
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,12 +260,12 @@ def token_counts(documents: DataFrame, model: str, end_id: int = END_ID) -> Data
     """(id, n) over all documents; each task sends one row per id that it met."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
+        total = np.zeros(end_id + 1, np.int64)
         for batch in slices(batches, "text"):
-            ids, counts = with_end(*word_tokenizer(model).encode(batch.column("text")), end_id)
-            seen = np.bincount(ids, minlength=len(total))
-            seen[: len(total)] += total
-            total = seen
+            seen = piece_tokenizer(model).counts(batch.column("text"))
+            total = np.pad(total, (0, max(0, len(seen) - len(total))))
+            total[: len(seen)] += seen
+            total[end_id] += batch.num_rows
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["id", "n"])
 
@@ -223,7 +299,7 @@ def write_tokens(documents: DataFrame, path: str, model: str, end_id: int = END_
         codes, lengths = coder.value.encoder()
         part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids, counts = with_end(*word_tokenizer(model).encode(batch.column("text")), end_id)
+            ids, counts = with_end(*piece_tokenizer(model).encode(batch.column("text")), end_id)
             bits, bounds, within = pack(ids, counts, codes, lengths)
             firsts = np.cumsum(counts) - counts
             blocks = -(-counts // BLOCK_IDS)

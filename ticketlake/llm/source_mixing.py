@@ -112,7 +112,7 @@ def mix(
     own; an empty table gives an empty result.  Each shard holds about
     ``shard_documents`` rows whatever the size of its source.
     """
-    documents = documents.select("doc_id", "source", "size")
+    documents = stored(documents.select("doc_id", "source", "size"), "mix-sizes")
     per_source = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     shards = F.ceil(F.col("documents") / shard_documents).cast("long").alias("shards")
     targets = source_targets(per_source.select("source", "source_size", shards), weights, most_repeats).withColumn(

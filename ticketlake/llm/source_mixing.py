@@ -33,7 +33,7 @@ def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str]
     without votes get none.
     """
     group = W.partitionBy(*within) if within else W.partitionBy(F.lit(0))
-    share = F.col(votes) / F.col("_votes")
+    share = F.coalesce(F.try_divide(F.col(votes), F.col("_votes")), F.lit(0.0))
     start = (
         parties.withColumn("_votes", F.sum(votes).over(group))
         .withColumn("_start", F.when(share > 0, F.floor(share * F.col(seats) + 0.5)).otherwise(0).cast("long"))
@@ -155,7 +155,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     sized = documents.groupBy(key.alias("doc_id"), "source").agg(F.sum(word_count(F.col("text"))).alias("size"))
     taken = mix(sized, **options).select(
         F.col("doc_id").alias("_taken"), F.col("source").alias("_from"),
-        F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"),
+        F.round(F.try_divide("taken", "size")).cast("int").alias("_copies"),
     )
     same = key.eqNullSafe(F.col("_taken")) & F.col("source").eqNullSafe(F.col("_from"))
     copies = documents.join(taken.where("_copies > 0"), same)

@@ -37,8 +37,8 @@ TIME_FIELDS = ("sys_created_on", "sys_updated_on")
 TEXT_FIELDS = tuple(f for f in RAW_FIELDS if f not in CODE_FIELDS + TIME_FIELDS)
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -31,8 +31,11 @@ ELEMENTS_SCHEMA = f"array<{RAW_STRUCT}>"
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Add ``outcome`` (good / retryable / bad_body / rejected_status),
     ``elements`` (array size for good rows) and the parsed ``_items``."""
+    # Inside brackets, text after the object makes the whole body invalid.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    result = F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0].result", "array<variant>"))
+    is_array = result.isNotNull()
     result_text = F.get_json_object("body", "$.result")
-    is_array = F.coalesce(F.ltrim(result_text).startswith("["), F.lit(False))
     status = F.col("status_code")
     good = (status == 200) & is_array
     outcome = (
@@ -41,9 +44,11 @@ def classify_responses(pages: DataFrame) -> DataFrame:
         .when(status == 200, F.lit("bad_body"))
         .otherwise(F.lit("rejected_status"))
     )
-    items = F.when(good, F.from_json(result_text, ELEMENTS_SCHEMA))
+    # An element that is no object becomes a record of nulls, not a lost page.
+    each = F.transform(F.from_json(result_text, "array<string>"), lambda x: F.from_json(x, RAW_STRUCT))
+    items = F.when(good, F.coalesce(F.from_json(result_text, ELEMENTS_SCHEMA), each))
     return pages.withColumn("_items", items).withColumn("outcome", outcome).withColumn(
-        "elements", F.when(good, F.size("_items")).cast("int")
+        "elements", F.when(good, F.size(result)).cast("int")
     )
 
 

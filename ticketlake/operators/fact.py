@@ -66,6 +66,7 @@ def label_case(code: str | Column, mapping: dict, default: str = UNKNOWN) -> Col
     code = F.col(code) if isinstance(code, str) else code
     expr = None
     for k, label in sorted(mapping.items()):
+        label = default if label is None else label
         expr = F.when(code == k, F.lit(label)) if expr is None else expr.when(code == k, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 

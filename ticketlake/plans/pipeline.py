@@ -7,6 +7,7 @@ shared checkpoint folder and return the table as written.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -23,6 +24,7 @@ from ticketlake.plans._sql import NUMBER_SHAPE, SILVER_CTE, gold_cte, kpi_select
 from ticketlake.session import new_work_dir, prepare
 from ticketlake.sources.tables import CODE_LABELS, FACT_INCIDENTS, INCIDENT_RECORDS, read_table
 
+log = logging.getLogger(__name__)
 AS_OF = datetime(2024, 7, 1)
 # Structural rules that must hold before a warehouse load; the others report only.
 LOAD_THRESHOLDS = {"key_present": 0, "key_unique": 0}
@@ -52,8 +54,9 @@ def bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
     """Clean, deduplicate and write Silver partitioned by update date."""
     silver = silver_rows(spark, base)
     target = new_work_dir(spark, "silver")
-    clean.write_silver(silver, target, mode="errorifexists")
-    written = spark.read.parquet(target)
+    count = clean.write_silver(silver, target, mode="errorifexists")
+    log.info("wrote %d Silver rows to %s", count, target)
+    written = spark.read.schema(silver.schema).parquet(target)
     return written.select(*clean.SILVER_COLUMNS)
 
 

@@ -19,13 +19,14 @@ is chosen per envelope, and an envelope with neither array is rejected.
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import RAW_FIELDS
-from ticketlake.sources.files import filesystem
+from ticketlake.sources.files import filesystem, qualified
 
 META_FIELDS = ("source", "entity", "ingestion_timestamp", "batch_id", "record_count")
 RAW_STRUCT = "struct<" + ",".join(f"{f}:string" for f in RAW_FIELDS) + ">"
@@ -100,8 +101,12 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each (batch_key, body) row as the UTF-8 file ``root/batch_key``.
 
     Runs on the executors; returns (batch_key, bytes) for every file written.
-    Rewriting a key replaces the file, so a retried task is harmless.
+    A file gets its name only once it is whole, so a stream over the folder
+    never meets half of one.  Rewriting a key replaces the file, so a retried
+    task is harmless.
     """
+    root = qualified(files.sparkSession, root)
+
     def write(batches):
         import pandas as pd
 
@@ -112,8 +117,10 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
                 data = body.encode("utf-8")
                 path = f"{base.rstrip('/')}/{key}"
                 fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(path) as out:
+                part = f"{path}.{uuid.uuid4().hex}.part"
+                with fs.open_output_stream(part) as out:
                     out.write(data)
+                fs.move(part, path)
                 sizes.append(len(data))
             yield pd.DataFrame({"batch_key": pdf["batch_key"], "bytes": pd.Series(sizes, dtype="int64")})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -16,7 +17,7 @@ from ticketlake.session import new_work_dir
 PAGES_PER_FILE = 500
 RECORDS = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
-    "declared_digest string, block_digest string, block binary"
+    "declared_digest string, block_digest string, block_bytes long, block binary"
 )
 _CRLF = "\r\n"
 
@@ -52,8 +53,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_
     with equal payloads of at least ``least_bytes`` the one with the largest
     page_id is the response; the others are revisits that name it and carry no
     payload.  An archive is plain text in UTF-8 whose records end in two line
-    breaks, so Spark's text writer makes the files; each holds
-    ``pages_per_file`` captures at most.
+    breaks, so Spark's text writer makes the files, compressed by gzip; each
+    holds ``pages_per_file`` captures at most.
     """
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"),
@@ -82,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_
         _record("metadata", _name("metadata", page), [capture, uri, ("Content-Type", F.lit("application/warc-fields"))], about),
     )
     lines = rows.select(F.explode(records).alias("value"))
-    lines.write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", 3 * pages_per_file).text(path)
+    lines.write.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 3 * pages_per_file).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -98,16 +99,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in RECORDS.split(", ")]
-    kinds = [pa.binary() if c.endswith("binary") else pa.string() for c in RECORDS.split(", ")]
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    kinds = [kinds[c.split()[1]] for c in RECORDS.split(", ")]
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            rows = list(parse(content.as_py(), path.as_py()))
+            archive = content.as_py()
+            rows = list(parse(gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive, path.as_py()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
 
 def parse(archive: bytes, path: str = "archive") -> Iterator[tuple]:
-    """The records of one uncompressed archive, found by their content lengths."""
+    """The records of one archive, found by their content lengths."""
     at = 0
     while at < len(archive):
         head = archive.find(b"\r\n\r\n", at)
@@ -122,7 +125,7 @@ def parse(archive: bytes, path: str = "archive") -> Iterator[tuple]:
         digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
         declared = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
         yield (headers["WARC-Record-ID"], headers["WARC-Type"], headers.get("WARC-Concurrent-To"),
-               headers.get("WARC-Refers-To"), headers.get("WARC-Target-URI"), declared, digest, block)
+               headers.get("WARC-Refers-To"), headers.get("WARC-Target-URI"), declared, digest, len(block), block)
         at = end + 4
 
 
@@ -134,7 +137,7 @@ def captures(records: DataFrame) -> DataFrame:
     repeats add no rows.  A capture without a request or metadata has null
     there; requests and metadata whose response is missing are left out.
     """
-    fields = ["record_id", "type", "refers_to", "target_uri", "declared_digest", "block_digest", "block"]
+    fields = ["record_id", "type", "refers_to", "target_uri", "declared_digest", "block_digest", "block_bytes", "block"]
     main = records.where(F.col("type").isin("response", "revisit"))
     partner = F.struct("record_id", "target_uri", "block")
     partners = (
@@ -156,7 +159,7 @@ def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     revisit = response["type"] == "revisit"
     return captures(read_archives(spark, path)).select(
         _page_of(F.col("record_id")).alias("page_id"),
-        F.when(revisit, stated).otherwise(F.octet_length(response["block"])).cast("long").alias("payload_bytes"),
+        F.when(revisit, stated).otherwise(response["block_bytes"]).cast("long").alias("payload_bytes"),
         F.when(revisit, response["declared_digest"]).otherwise(response["block_digest"]).alias("payload_digest"),
         response["type"].alias("record_type"),
         _page_of(response["refers_to"]).alias("refers_to"),

@@ -96,6 +96,13 @@ def test_simhash_groups(spark):
     assert {r[0] for r in kept} == set(root.values())
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one text", None, None), (None, None, None, None), (3, "one text", None, None), (4, "One Text", None, None)]
+    kept = simhash.one_of_each(frame(spark, rows))
+    assert kept.columns == frame(spark, rows).columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == {None: 2, 3: 1}
+
+
 @pytest.mark.parametrize("bits", [0, 1, 3, 4, 7])
 def test_close_fingerprints_always_share_a_bucket(bits):
     rng = np.random.default_rng(bits)

@@ -182,10 +182,13 @@ def near_documents(documents: DataFrame, shingle_words: int = 4, max_bits: int =
 
 
 def one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents whose doc_id is the smallest of their near-duplicate group."""
+    """The documents whose doc_id is the smallest of their near-duplicate group.
+
+    A document without a doc_id can't be told from others like it, so it stays.
+    """
     groups = near_documents(documents, shingle_words, max_bits)
-    keep = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(keep, "doc_id", "left_semi")
+    keep = groups.where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
+    return documents.join(keep, documents["doc_id"].eqNullSafe(keep["doc_id"]), "left_semi")
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,8 +26,17 @@ from ticketlake.sources.tables import CODE_LABELS, FACT_INCIDENTS, INCIDENT_RECO
 
 log = logging.getLogger(__name__)
 AS_OF = datetime(2024, 7, 1)
-# Structural rules that must hold before a warehouse load; the others report only.
-LOAD_THRESHOLDS = {"key_present": 0, "key_unique": 0}
+# What stops a warehouse load: any broken key, or times or codes that are unusable
+# in over half of the rows, as after a change of format at the source.
+LOAD_THRESHOLDS = {
+    "key_present": 0,
+    "key_unique": 0,
+    "created_present": 0.5,
+    "updated_present": 0.5,
+    "created_not_after_updated": 0.5,
+    "state_known": 0.5,
+    "priority_known": 0.5,
+}
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -91,11 +100,17 @@ def silver_partition_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
-    """Write the quarantine table and return it; clean rows go on to Silver."""
-    records = _records(spark, base)
-    target = new_work_dir(spark, "quarantine")
-    quality.quarantine_reasons(records).write.parquet(target)
-    return spark.read.parquet(target)
+    """Write the quarantine table and return it; all rows with a key go on to Silver."""
+    return split_bad_records(spark, _records(spark, base), new_work_dir(spark, "quarantine"))
+
+
+def split_bad_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Write what is unusable to ``root``/quarantine and the cleaned rest to ``root``/silver."""
+    quality.quarantine_reasons(records).write.parquet(f"{root}/quarantine")
+    passing = clean.bronze_to_silver(quality.rows_passing_to_cleaning(records))
+    count = clean.write_silver(passing, f"{root}/silver", mode="errorifexists")
+    log.info("wrote %d Silver rows beside the quarantine in %s", count, root)
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def load_gold(

@@ -82,10 +82,14 @@ def flatten_page_results(pages: DataFrame) -> DataFrame:
     return page_elements(classify_responses(pages), ["request_id"])
 
 
-def final_pages(classified: DataFrame) -> DataFrame:
-    """Each (scan, offset) page with the outcome of its highest attempt."""
+def final_pages(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each (scan, offset) page with the outcome of its highest attempt.
+
+    ``carry`` names further columns to keep; parsed bodies are large, so only
+    jobs that return them should carry them through the shuffle.
+    """
     pages = classified.select(
-        "scan_id", "sysparm_offset", "attempt", "request_id", "sysparm_limit", "outcome", "elements", "_items"
+        "scan_id", "sysparm_offset", "attempt", "request_id", "sysparm_limit", "outcome", "elements", *carry
     )
     return latest_per_key(pages, ["scan_id", "sysparm_offset"], ("attempt", "request_id"))
 
@@ -105,9 +109,8 @@ def scan_stops(finals: DataFrame) -> DataFrame:
     )
 
 
-def _kept_pages(classified: DataFrame) -> DataFrame:
+def _kept_pages(finals: DataFrame) -> DataFrame:
     """Good pages read before (or at) each scan's stop, with the scan status."""
-    finals = final_pages(classified)
     stops = scan_stops(finals)
     kept = finals.join(stops, "scan_id").where(
         (F.col("outcome") == "good")
@@ -121,7 +124,7 @@ def completed_scan_elements(pages: DataFrame, incremental: bool) -> DataFrame:
     kind = F.col("sysparm_query").isNotNull() if incremental else F.col("sysparm_query").isNull()
     scoped = pages.where(kind)
     classified = classify_responses(scoped)
-    kept = _kept_pages(classified).where(F.col("status") == "complete")
+    kept = _kept_pages(final_pages(classified, carry=("_items",))).where(F.col("status") == "complete")
     rows = page_elements(
         kept.withColumn("page_offset", F.col("sysparm_offset")), ["scan_id", "page_offset"]
     )
@@ -148,7 +151,7 @@ def scan_completeness(pages: DataFrame) -> DataFrame:
     )
     finals = final_pages(classified)  # one row per (scan, offset)
     page_counts = finals.groupBy("scan_id").agg(F.count(F.lit(1)).alias("pages"))
-    kept = _kept_pages(classified).groupBy("scan_id").agg(F.sum("elements").alias("_rows"))
+    kept = _kept_pages(finals).groupBy("scan_id").agg(F.sum("elements").alias("_rows"))
     stops = scan_stops(finals)
     return (
         per_scan.join(page_counts, "scan_id", "left")

@@ -13,15 +13,20 @@ tasks.  Per-incident results are partial aggregates.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.operators.clean import VERSION_ORDER, cleaned_versions
+from ticketlake.functions.derived import as_of_micros
+from ticketlake.operators.clean import KEY, UPDATED, VERSION_ORDER, cleaned_versions, latest_per_key
 from ticketlake.operators.ordering import previous_in_order, with_position
 
 CLOSED_CODE = 7
 REOPEN_CODES = (1, 2, 3)
 CHUNK_SECONDS = 3600
+# Fields whose change starts a new validity period.
+TRACKED_FIELDS = ("state", "priority", "urgency", "impact", "category")
 
 
 def time_chunk(ts: str = "sys_updated_on", seconds: int = CHUNK_SECONDS) -> Column:
@@ -192,3 +197,66 @@ def daily_open_backlog_by(versions: DataFrame, label: Column, name: str) -> Data
         F.col("_label").alias(name),
         F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("bigint").alias("open_incidents"),
     )
+
+
+def one_version_per_time(versions: DataFrame, fields) -> DataFrame:
+    """``fields`` of each incident at each update time; the last landed row counts."""
+    rows = versions.select(KEY, *VERSION_ORDER, *fields)
+    return latest_per_key(rows, [KEY, UPDATED], ("batch_key", "record_index")).select(KEY, UPDATED, *fields)
+
+
+def validity_periods(versions: DataFrame) -> DataFrame:
+    """One row per stretch of time in which an incident's tracked fields stayed the same.
+
+    A period starts at the first version and at every version that differs from
+    the one before; it lasts until the next period starts (``valid_to`` is null
+    for the current one).  Categories are compared without outer spaces and case.
+    """
+    tidy = versions.withColumn("category", F.lower(F.trim("category")))
+    times = one_version_per_time(tidy, TRACKED_FIELDS)
+    steps = previous_in_order(times, KEY, [UPDATED], [UPDATED, *TRACKED_FIELDS], time_chunk())
+    changed = F.col(f"prev_{UPDATED}").isNull()
+    for field in TRACKED_FIELDS:
+        changed = changed | ~F.col(field).eqNullSafe(F.col(f"prev_{field}"))
+    starts = steps.where(changed).select(
+        KEY, F.col(UPDATED).alias("valid_from"), *TRACKED_FIELDS, (-F.unix_micros(UPDATED)).alias("_newest_first")
+    )
+    # Read from the newest period back, the "previous" period is the next one in time.
+    followed = previous_in_order(
+        starts, KEY, ["_newest_first"], ["valid_from"], time_chunk("valid_from"), prefix="next_"
+    )
+    valid_to = F.col("next_valid_from")
+    return followed.select(
+        KEY, "valid_from", valid_to.alias("valid_to"), *TRACKED_FIELDS, valid_to.isNull().alias("is_current")
+    )
+
+
+def hours_by_state(versions: DataFrame, as_of: datetime) -> DataFrame:
+    """(sys_id, state, hours) spent in every state an incident was in before ``as_of``.
+
+    A state lasts until the incident's next version with a state, the last one
+    until ``as_of``; an incident that ends closed spends no more time.
+    """
+    known = versions.where(F.col("state").isNotNull() & (F.unix_micros(UPDATED) < as_of_micros(as_of)))
+    steps = previous_in_order(
+        one_version_per_time(known, ("state",)), KEY, [UPDATED], [UPDATED, "state"], time_chunk()
+    )
+    past = steps.where(F.col("prev_state").isNotNull()).select(
+        KEY, F.col("prev_state").alias("state"),
+        (F.unix_micros(UPDATED) - F.unix_micros(f"prev_{UPDATED}")).alias("_micros"),
+    )
+    last = known.groupBy(KEY).agg(F.max(F.struct(*VERSION_ORDER, "state")).alias("_last")).select(
+        KEY, "_last.state",
+        F.when(F.col("_last.state") == CLOSED_CODE, F.lit(0))
+        .otherwise(F.lit(as_of_micros(as_of)) - F.unix_micros(f"_last.{UPDATED}"))
+        .alias("_micros"),
+    )
+    return past.unionByName(last).groupBy(KEY, "state").agg((F.sum("_micros") / 3_600_000_000).alias("hours"))
+
+
+def time_in_state(labelled_hours: DataFrame) -> DataFrame:
+    """Incidents, total and mean hours per state label, repeated visits added up."""
+    per_incident = labelled_hours.groupBy("state_label", KEY).agg(F.sum("hours").alias("hours"))
+    return per_incident.groupBy("state_label").agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum("hours").alias("total_hours"), F.avg("hours").alias("mean_hours")
+    )

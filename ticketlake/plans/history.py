@@ -77,6 +77,18 @@ def incident_version_history(spark: SparkSession, base: str) -> DataFrame:
     return history.version_history(_records(spark, base), HISTORY_NUMBER)
 
 
+def incident_validity_periods(spark: SparkSession, base: str) -> DataFrame:
+    """What was true of every incident, and from when to when."""
+    return history.validity_periods(_versions(spark, base))
+
+
+def time_in_state(spark: SparkSession, base: str) -> DataFrame:
+    """How long incidents spend in each state, such as waiting on hold."""
+    hours = history.hours_by_state(_versions(spark, base), AS_OF)
+    labels = read_table(spark, base, CODE_LABELS)
+    return history.time_in_state(fact_ops.add_labels(hours, labels, targets=(("state", "state_label"),)))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _VERSIONS = f"""{TYPED_CTE}, v AS (SELECT * FROM typed
@@ -138,3 +150,23 @@ labels AS (SELECT DISTINCT priority_label FROM o)
 SELECT days.day, labels.priority_label, CAST(count(o.day) AS BIGINT) AS open_incidents
 FROM days CROSS JOIN labels LEFT JOIN o ON o.day = days.day AND o.priority_label = labels.priority_label
 GROUP BY 1, 2"""
+_TRACKED = "state, priority, urgency, impact, category"
+INCIDENT_VALIDITY_PERIODS_SQL = f"""WITH {_VERSIONS},
+o AS (SELECT sys_id, sys_updated_on AS t, state, priority, urgency, impact, lower(trim(category, ' ')) AS category,
+  row_number() OVER (PARTITION BY sys_id, sys_updated_on ORDER BY batch_key DESC, record_index DESC) AS rn FROM v),
+p AS (SELECT *, row({_TRACKED}) AS now, lag(row({_TRACKED})) OVER w AS before, row_number() OVER w AS k
+  FROM o WHERE rn = 1 WINDOW w AS (PARTITION BY sys_id ORDER BY t)),
+s AS (SELECT sys_id, t AS valid_from, lead(t) OVER (PARTITION BY sys_id ORDER BY t) AS valid_to, {_TRACKED}
+  FROM p WHERE k = 1 OR now IS DISTINCT FROM before)
+SELECT *, valid_to IS NULL AS is_current FROM s"""
+TIME_IN_STATE_SQL = f"""WITH {_VERSIONS},
+o AS (SELECT sys_id, sys_updated_on AS t, state, row_number() OVER (PARTITION BY sys_id, sys_updated_on
+    ORDER BY batch_key DESC, record_index DESC) AS rn
+  FROM v WHERE state IS NOT NULL AND sys_updated_on < TIMESTAMP '2024-07-01'),
+n AS (SELECT sys_id, t, state, lead(t) OVER (PARTITION BY sys_id ORDER BY t) AS next FROM o WHERE rn = 1),
+h AS (SELECT sys_id, coalesce((SELECT label FROM code_labels c WHERE c.code_set = 'state' AND c.code = n.state LIMIT 1),
+    'Unknown') AS state_label,
+  CASE WHEN next IS NOT NULL THEN epoch(next) - epoch(t) WHEN state = 7 THEN 0
+    ELSE epoch(TIMESTAMP '2024-07-01') - epoch(t) END / 3600.0 AS hours FROM n)
+SELECT state_label, CAST(count(DISTINCT sys_id) AS BIGINT) AS incidents, sum(hours) AS total_hours,
+  sum(hours) / count(DISTINCT sys_id) AS mean_hours FROM h GROUP BY 1"""

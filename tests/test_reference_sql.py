@@ -21,6 +21,8 @@ MODULES = [
     "ticketlake.plans.ingest",
     "ticketlake.plans.api",
     "ticketlake.plans.models",
+    "ticketlake.plans.upkeep",
+    "ticketlake.plans.scheduled",
 ]
 
 

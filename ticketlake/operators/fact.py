@@ -44,6 +44,13 @@ FACT_COLUMNS = (
     "incident_age_days",
 )
 
+# Partition column of stored fact tables: the creation month as yyyyMM.
+CREATED_MONTH = "created_yyyymm"
+
+
+def with_created_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(CREATED_MONTH, F.year("created_at") * 100 + F.month("created_at"))
+
 
 def label_maps(code_labels: DataFrame, max_rows: int = MAX_INLINE_LABELS):
     """``{code_set: {code: label}}`` from ``code_labels``, or None when too big."""

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.derived import AGE_BUCKETS, age_bucket, month_of
+from ticketlake.operators.fact import CREATED_MONTH
 
 CLOSED = "Closed"
 CRITICAL = "Critical"
@@ -82,10 +83,22 @@ def date_predicate(filters: ReportFilters) -> Column:
     return cond
 
 
+def covered_months(fact: DataFrame, filters: ReportFilters) -> Column:
+    """Limits a table laid out by creation month to the months of the date range."""
+    cond = F.lit(True)
+    if CREATED_MONTH in fact.columns:
+        if filters.start is not None:
+            cond = cond & (F.col(CREATED_MONTH) >= filters.start.year * 100 + filters.start.month)
+        if filters.end is not None:
+            cond = cond & (F.col(CREATED_MONTH) <= filters.end.year * 100 + filters.end.month)
+    return cond
+
+
 def apply_filters(fact: DataFrame, filters: ReportFilters = DEFAULT_FILTERS) -> DataFrame:
     """Rows passing all four filters; the date bound reaches the Parquet scan."""
     return fact.where(
-        date_predicate(filters)
+        covered_months(fact, filters)
+        & date_predicate(filters)
         & member_of("state_label", filters.states)
         & member_of("priority_label", filters.priorities)
         & member_of("category", filters.categories)

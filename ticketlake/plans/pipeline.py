@@ -124,6 +124,9 @@ def load_gold(
 ) -> int:
     """Gate Silver, merge its fact rows into ``current`` and commit a snapshot.
 
+    The snapshot is laid out by creation month, so dated reports read only the
+    months they cover.
+
     Silver is persisted (memory, spilling to disk) across the gate and the
     load so the raw versions are cleaned once; a lost executor only means
     recomputing its share from the lineage.
@@ -132,7 +135,9 @@ def load_gold(
     try:
         quality.enforce_quality(quality.quality_report(silver), thresholds)
         changes = fact_ops.build_fact(silver, as_of, code_labels)
-        return table.commit(fact_ops.merge_facts(current, changes, as_of))
+        merged = fact_ops.with_created_month(fact_ops.merge_facts(current, changes, as_of))
+        month = fact_ops.CREATED_MONTH
+        return table.commit(merged.hint("rebalance", month), partition_by=[month])
     finally:
         silver.unpersist()
 

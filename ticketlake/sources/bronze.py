@@ -24,6 +24,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ticketlake.functions.parsing import RAW_FIELDS
 from ticketlake.sources.files import filesystem, qualified
@@ -97,10 +98,11 @@ def envelopes_from_tables(batches: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("batch_key", envelope_json(rows, metadata_struct(), F.col("array_name")).alias("body"))
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
+def write_files(files: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Write each (batch_key, body) row as the UTF-8 file ``root/batch_key``.
 
-    Runs on the executors; returns (batch_key, bytes) for every file written.
+    Runs on the executors; returns (batch_key, bytes) and the columns named in
+    ``keep`` for every file written.
     A file gets its name only once it is whole, so a stream over the folder
     never meets half of one.  Rewriting a key replaces the file, so a retried
     task is harmless.
@@ -122,9 +124,13 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
                     out.write(data)
                 fs.move(part, path)
                 sizes.append(len(data))
-            yield pd.DataFrame({"batch_key": pdf["batch_key"], "bytes": pd.Series(sizes, dtype="int64")})
+            written = pdf[["batch_key", *keep]]
+            written.insert(1, "bytes", pd.Series(sizes, dtype="int64", index=pdf.index))
+            yield written
 
-    return files.select("batch_key", "body").mapInPandas(write, "batch_key string, bytes bigint")
+    kept = files.select(*keep).schema.fields
+    schema = StructType([StructField("batch_key", StringType()), StructField("bytes", LongType()), *kept])
+    return files.select("batch_key", "body", *keep).mapInPandas(write, schema)
 
 
 def read_envelopes(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
@@ -142,7 +148,7 @@ def read_envelopes(spark: SparkSession, root: str, stream: bool = False) -> Data
 
 
 def read_envelopes_at(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Envelopes of the listed batch keys only (the files one run wrote)."""
+    """Envelopes of the listed batch keys only."""
     paths = [f"{root.rstrip('/')}/{k}" for k in keys]
     df = spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(paths)
     return with_batch_key(df, root)

@@ -57,9 +57,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = end
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, breaks: np.ndarray = _WORD_BREAK) -> Words:
+    """Words of all texts; ``breaks`` tells for each byte whether it parts words."""
     data, bounds = utf8(column)
-    inside = ~_WORD_BREAK[data]
+    inside = ~breaks[data]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]

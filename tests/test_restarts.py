@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from sparkcheck import assert_same, data_dir, duck
 from ticketlake.operators import clean, fact, ingest
 from ticketlake.operators.snapshots import SnapshotTable
+from ticketlake.plans import batches as batch_plans
 from ticketlake.plans import ingest as ingest_plans
 from ticketlake.plans import pipeline
 from ticketlake.sources import bronze
 from ticketlake.sources.tables import BRONZE_BATCHES, CODE_LABELS, INCIDENT_RECORDS, read_table
+from ticketlake.streaming import audit as audit_stream
 from ticketlake.streaming import silver as silver_stream
+from ticketlake.streaming.landing import latest_figures
 
 
 def test_snapshots_are_never_overwritten(spark, scratch):
     table = SnapshotTable(spark, f"{scratch}/t")
     assert table.current() is None
     table.commit(spark.range(3))
-    first = table.current()["path"]
     table.commit(spark.range(5))
     assert table.read().count() == 5
-    assert spark.read.parquet(first).count() == 3
+    assert table.read(version=1).count() == 3
     assert [r.version for r in table.log().orderBy("version").collect()] == [1, 2]
 
 
@@ -43,7 +45,7 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     partial = ingest.windowed_backfill(spark, records, labels, root, pipeline.AS_OF, max_windows=3)
     assert partial.log().where("label <> 'staged'").count() == 3
     resumed = ingest.windowed_backfill(spark, records, labels, root, pipeline.AS_OF)
-    assert_same(resumed.read(), duck(base, ingest_plans.WINDOWED_BACKFILL_SQL))
+    assert_same(resumed.read().select(*fact.FACT_COLUMNS), duck(base, ingest_plans.WINDOWED_BACKFILL_SQL))
     versions = resumed.log().count()
     again = ingest.windowed_backfill(spark, records, labels, root, pipeline.AS_OF)
     assert again.log().count() == versions  # nothing left to do
@@ -56,10 +58,10 @@ def test_silver_stream_resumes_with_new_files(spark, scratch):
     files = bronze.envelopes_from_tables(batches, records)
     landing, root, ckpt = f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ckpt"
     cut = "bronze/desk00/incidents/year=2024/month=04"
-    bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") < cut), landing)
     silver_stream.refresh_silver(spark, landing, root, ckpt, files_per_trigger=4, compact_every=3)
     first_epochs = spark.read.parquet(f"{root}/log").select("epoch").distinct().count()
-    bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") >= cut), landing)
     silver_stream.refresh_silver(spark, landing, root, ckpt, files_per_trigger=4, compact_every=3)
     assert spark.read.parquet(f"{root}/log").select("epoch").distinct().count() > first_epochs
     assert SnapshotTable(spark, f"{root}/base").current() is not None  # compacted at least once
@@ -101,7 +103,7 @@ def test_envelopes_keep_nulls_non_ascii_and_both_array_names(spark, scratch):
          ("bronze/x/incidents/year=2024/month=01/day=01/batch_k/3.json", None, None, None, None, None, "result")],
         "batch_key string, source string, entity string, ingestion_timestamp string, batch_id string, record_count bigint, array_name string",
     )
-    bronze.write_files(bronze.envelopes_from_tables(batches, records), scratch).count()
+    bronze.write_files(bronze.envelopes_from_tables(batches, records), scratch)
     back = bronze.flatten_envelopes(bronze.read_envelopes(spark, scratch))
     got = {r.sys_id: r for r in back.collect()}
     assert set(got) == {"a", "b"}
@@ -117,11 +119,11 @@ def test_gold_stream_with_compaction_and_restart(spark, scratch):
     landing, root, ckpt = f"{scratch}/landing", f"{scratch}/gold", f"{scratch}/ckpt"
     cut = "bronze/desk00/incidents/year=2024/month=04"
     labels = read_table(spark, base, CODE_LABELS)
-    bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") < cut), landing)
     gold_stream.upsert_stream(spark, landing, root, ckpt, pipeline.AS_OF, labels, files_per_trigger=4, compact_every=2)
-    bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") >= cut), landing)
     table = gold_stream.upsert_stream(spark, landing, root, ckpt, pipeline.AS_OF, labels, files_per_trigger=4, compact_every=2)
-    assert table.covered_epoch() >= 1  # at least one compaction happened
+    assert table.covered()  # at least one compaction happened
     assert_same(table.read(), duck(base, pipeline.GOLD_FACT_BUILD_SQL))
 
 
@@ -146,13 +148,40 @@ def test_stream_figures_by_deltas_match_batch_figures(spark, scratch):
             on_commit=both, files_per_trigger=3, compact_every=3,
         )
 
-    bronze.write_files(files.where(F.col("batch_key") < cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") < cut), landing)
     run()
-    bronze.write_files(files.where(F.col("batch_key") >= cut), landing).count()
+    bronze.write_files(files.where(F.col("batch_key") >= cut), landing)
     run()
     assert spark.read.parquet(f"{scratch}/figures").select("epoch").distinct().count() > 4
-    figures = gold_stream.figures_from_sums(gold_stream.latest_epoch(spark, f"{scratch}/figures"))
+    figures = gold_stream.figures_from_sums(latest_figures(spark, f"{scratch}/figures"))
     assert_same(figures, duck(base, pipeline.RAW_TO_KPIS_SQL))
     trend_sql = f"""WITH {gold_cte()} SELECT strftime(created_at, '%Y-%m') AS month,
       CAST(count(*) AS BIGINT) AS incidents FROM gold WHERE created_at IS NOT NULL GROUP BY 1"""
-    assert_same(gold_stream.latest_epoch(spark, f"{scratch}/trend"), duck(base, trend_sql))
+    assert_same(latest_figures(spark, f"{scratch}/trend"), duck(base, trend_sql))
+
+
+def test_older_stream_checkpoint_goes_on_after_a_newer_one(spark, scratch):
+    from ticketlake.streaming import gold as gold_stream
+
+    base = data_dir("sf0.001")
+    batches = read_table(spark, base, BRONZE_BATCHES)
+    labels = read_table(spark, base, CODE_LABELS)
+    files = bronze.envelopes_from_tables(batches, read_table(spark, base, INCIDENT_RECORDS))
+    landing, month = f"{scratch}/landing", F.regexp_extract("batch_key", r"month=(\d+)", 1).cast("int")
+    record = gold_stream.kpi_recorder(f"{scratch}/figures")
+    # Checkpoint a, then a fresh b that brings the old files again, then a with files that only it has left.
+    for number, checkpoint in enumerate("aba"):
+        bronze.write_files(files.where(F.coalesce(month, F.lit(0)) % 3 == number), landing)
+        silver_stream.refresh_silver(spark, landing, f"{scratch}/silver", f"{scratch}/s{checkpoint}", 9, compact_every=2)
+        table = gold_stream.upsert_stream(
+            spark, landing, f"{scratch}/gold", f"{scratch}/g{checkpoint}", pipeline.AS_OF, labels, on_commit=record,
+            files_per_trigger=9, compact_every=2,
+        )
+        audit_stream.audit_stream(spark, landing, batches, f"{scratch}/audit", f"{scratch}/alerts", f"{scratch}/u{checkpoint}", 9)
+    assert_same(silver_stream.current_silver(spark, f"{scratch}/silver"), duck(base, pipeline.BRONZE_TO_SILVER_SQL))
+    assert_same(table.read(), duck(base, pipeline.GOLD_FACT_BUILD_SQL))
+    assert_same(gold_stream.figures_from_sums(latest_figures(spark, f"{scratch}/figures")), duck(base, pipeline.RAW_TO_KPIS_SQL))
+    marks = "SELECT batch_key, count(*) AS rows FROM incident_records GROUP BY 1"
+    assert_same(audit_stream.audited(spark, f"{scratch}/audit").select("batch_key", "rows"), duck(base, marks))
+    alerts = spark.read.parquet(f"{scratch}/alerts").drop("epoch")
+    assert_same(alerts, duck(base, batch_plans.LATE_ARRIVALS_SQL))

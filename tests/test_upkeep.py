@@ -1,7 +1,6 @@
 """Warehouse upkeep: layout by creation month, expiry, repair tables, repeated runs."""
 
 import json
-import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from ticketlake.operators import report, upkeep
 from ticketlake.operators.fact import CREATED_MONTH, FACT_COLUMNS, build_fact
 from ticketlake.operators.clean import bronze_to_silver
+from ticketlake.operators.fact_table import FactTable
 from ticketlake.operators.snapshots import SnapshotTable
 from ticketlake.plans.pipeline import load_gold
 from ticketlake.plans.scheduled import Warehouse, scheduled_loads
@@ -45,7 +45,7 @@ def test_expiry_keeps_the_current_snapshot_and_other_sessions_files(spark, scrat
         table.commit(spark.range(n))
     assert table.expire(keep=0) == 2
     assert table.read().count() == 4
-    assert os.path.isdir(earlier.current()["path"])
+    assert earlier.read().count() == 1
     assert table.superseded().count() == 3
 
 
@@ -68,7 +68,7 @@ def test_repair_table_brings_the_warehouse_up_to_date(spark, scratch):
 
     first = {r.sys_id: r.status for r in reconcile(pages, fact, f"{scratch}/first").collect()}
     assert first == {"unseen": "missing", known: "stale"}
-    table = SnapshotTable(spark, f"{scratch}/repaired")
+    table = FactTable(spark, f"{scratch}/repaired")
     load_gold(spark, table, fact, spark.read.parquet(f"{scratch}/first/repair"), labels, datetime(2024, 7, 1))
     after = reconcile(pages, table.read(), f"{scratch}/second").collect()
     assert {r.sys_id: r.status for r in after} == {"unseen": "current", known: "current"}
@@ -77,7 +77,7 @@ def test_repair_table_brings_the_warehouse_up_to_date(spark, scratch):
 def test_repeated_run_changes_nothing_and_the_table_equals_one_build(spark, scratch):
     base = data_dir("sf0.001")
     feed, labels = read_table(spark, base, INCIDENT_RECORDS), read_table(spark, base, CODE_LABELS)
-    place = Warehouse(scratch, SnapshotTable(spark, f"{scratch}/gold"))
+    place = Warehouse(scratch, FactTable(spark, f"{scratch}/gold"))
     times = [datetime(2024, month, 1, tzinfo=timezone.utc) for month in (5, 7)]
     last = scheduled_loads(feed, labels, place, [*times, times[-1]]).orderBy("run_at", F.desc("inserted")).collect()[-1]
     assert (last.inserted, last.updated) == (0, 0)

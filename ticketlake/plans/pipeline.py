@@ -19,7 +19,7 @@ from ticketlake.operators.batches import source_of
 from ticketlake.operators import fact as fact_ops
 from ticketlake.operators import quality
 from ticketlake.operators import report as rep
-from ticketlake.operators.snapshots import SnapshotTable
+from ticketlake.operators.fact_table import FactTable
 from ticketlake.plans._sql import NUMBER_SHAPE, SILVER_CTE, gold_cte, kpi_select, ts
 from ticketlake.session import new_work_dir, prepare
 from ticketlake.sources.tables import CODE_LABELS, FACT_INCIDENTS, INCIDENT_RECORDS, read_table
@@ -115,17 +115,18 @@ def split_bad_records(spark: SparkSession, records: DataFrame, root: str) -> Dat
 
 def load_gold(
     spark: SparkSession,
-    table: SnapshotTable,
-    current: DataFrame,
+    table: FactTable,
+    start: DataFrame | None,
     silver: DataFrame,
     code_labels: DataFrame,
     as_of: datetime,
     thresholds=LOAD_THRESHOLDS,
 ) -> int:
-    """Gate Silver, merge its fact rows into ``current`` and commit a snapshot.
+    """Gate Silver, upsert its fact rows into ``table`` and commit a snapshot.
 
-    The snapshot is laid out by creation month, so dated reports read only the
-    months they cover.
+    The first load merges into ``start``.  The table is laid out by creation
+    month: a load writes only the months it touches, and dated reports read
+    only the months they cover.
 
     Silver is persisted (memory, spilling to disk) across the gate and the
     load so the raw versions are cleaned once; a lost executor only means
@@ -134,10 +135,7 @@ def load_gold(
     silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quality.enforce_quality(quality.quality_report(silver), thresholds)
-        changes = fact_ops.build_fact(silver, as_of, code_labels)
-        merged = fact_ops.with_created_month(fact_ops.merge_facts(current, changes, as_of))
-        month = fact_ops.CREATED_MONTH
-        return table.commit(merged.hint("rebalance", month), partition_by=[month])
+        return table.load(fact_ops.build_fact(silver, as_of, code_labels), as_of, start)
     finally:
         silver.unpersist()
 
@@ -148,7 +146,7 @@ def gold_merge_load(spark: SparkSession, base: str) -> DataFrame:
     silver = clean.bronze_to_silver(records)
     current = read_table(spark, base, FACT_INCIDENTS)
     labels = read_table(spark, base, CODE_LABELS)
-    table = SnapshotTable(spark, new_work_dir(spark, "gold"))
+    table = FactTable(spark, new_work_dir(spark, "gold"))
     load_gold(spark, table, current, silver, labels, AS_OF)
     return table.read().select(*fact_ops.FACT_COLUMNS)
 

@@ -7,9 +7,10 @@ metadata).  Each file sits at its key,
 dated by ingestion.
 
 Writing: Spark builds each envelope's JSON text (``to_json`` keeps null
-fields), and each task writes its envelopes to the file system with Arrow's
-file system layer, so every file lands exactly at its key and writes run in
-parallel on the executors.
+fields), and the ``raw_batches`` data source lands every file exactly at its
+key.  Tasks write in parallel into a folder that no reader looks at; the files
+get their names only after all tasks have succeeded, so a run that fails
+half-way leaves nothing behind.
 
 Reading: the files are read under a declared schema with ``FAILFAST``, so a
 malformed file stops the read instead of silently becoming nulls; the array
@@ -18,12 +19,13 @@ is chosen per envelope, and an envelope with neither array is rejected.
 
 from __future__ import annotations
 
-import os
 import uuid
-from urllib.parse import urlparse
+from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ticketlake.functions.parsing import RAW_FIELDS
@@ -98,39 +100,99 @@ def envelopes_from_tables(batches: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("batch_key", envelope_json(rows, metadata_struct(), F.col("array_name")).alias("body"))
 
 
-def write_files(files: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Write each (batch_key, body) row as the UTF-8 file ``root/batch_key``.
+@dataclass
+class Landed(WriterCommitMessage):
+    """What one task wrote: (key, file, row for the manifest) of each file."""
 
-    Runs on the executors; returns (batch_key, bytes) and the columns named in
-    ``keep`` for every file written.
-    A file gets its name only once it is whole, so a stream over the folder
-    never meets half of one.  Rewriting a key replaces the file, so a retried
-    task is harmless.
-    """
-    root = qualified(files.sparkSession, root)
-
-    def write(batches):
-        import pandas as pd
-
-        fs, base = filesystem(root)
-        for pdf in batches:
-            sizes = []
-            for key, body in zip(pdf["batch_key"], pdf["body"]):
-                data = body.encode("utf-8")
-                path = f"{base.rstrip('/')}/{key}"
-                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                part = f"{path}.{uuid.uuid4().hex}.part"
+    files: list[tuple[str, str, tuple]]
+
+
+class RawBatchWriter(DataSourceArrowWriter):
+    """Writes (batch_key, body, ...) rows as files under ``root`` that appear together."""
+
+    def __init__(self, root: str, run: str, schema: StructType):
+        self.root, self.run, self.schema = root, run, schema
+
+    def _place(self):
+        fs, base = filesystem(self.root)
+        base = base.rstrip("/")
+        return fs, base, f"{base}/_landing/{self.run}"
+
+    def write(self, iterator):
+        fs, _, staged = self._place()
+        fs.create_dir(staged, recursive=True)
+        files = []
+        for batch in iterator:
+            for row in batch.to_pylist():
+                key, data = row.pop("batch_key"), row.pop("body").encode("utf-8")
+                part = f"{staged}/{uuid.uuid4().hex}"
                 with fs.open_output_stream(part) as out:
                     out.write(data)
-                fs.move(part, path)
-                sizes.append(len(data))
-            written = pdf[["batch_key", *keep]]
-            written.insert(1, "bytes", pd.Series(sizes, dtype="int64", index=pdf.index))
-            yield written
+                files.append((key, part, (key, len(data), *row.values())))
+        return Landed(files)
+
+    def commit(self, messages):
+        """Name all files, then list them in the run's manifest."""
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        fs, base, staged = self._place()
+        files = [file for message in messages for file in message.files]
+        for folder in {f"{base}/{key}".rsplit("/", 1)[0] for key, _, _ in files}:
+            fs.create_dir(folder, recursive=True)
+        for key, part, _ in files:
+            if fs.get_file_info(f"{base}/{key}").is_file:  # a repeated run; put back if this one fails
+                fs.move(f"{base}/{key}", f"{part}.before")
+            fs.move(part, f"{base}/{key}")
+        schema = to_arrow_schema(manifest_schema(self.schema))
+        columns = zip(*[row for _, _, row in files], strict=True) if files else [()] * len(schema)
+        fs.create_dir(f"{base}/_landed", recursive=True)
+        manifest = pa.table([pa.array(values, f.type) for values, f in zip(columns, schema, strict=True)], schema=schema)
+        pq.write_table(manifest, f"{base}/_landed/{self.run}.parquet", filesystem=fs)
+        if files:
+            fs.delete_dir(staged)
+
+    def abort(self, messages):
+        """Take back whatever this run has written."""
+        fs, base, staged = self._place()
+        for key, part, _ in (file for message in messages if message for file in message.files):
+            if not fs.get_file_info(part).is_file and fs.get_file_info(f"{base}/{key}").is_file:
+                fs.delete_file(f"{base}/{key}")
+            if fs.get_file_info(f"{part}.before").is_file:
+                fs.move(f"{part}.before", f"{base}/{key}")
+        if fs.get_file_info(staged).type.name == "Directory":
+            fs.delete_dir(staged)
+
+
+class RawBatchSink(DataSource):
+    """``df.write.format("raw_batches")``; see ``write_files``."""
+
+    @classmethod
+    def name(cls):
+        return "raw_batches"
+
+    def writer(self, schema, overwrite):
+        return RawBatchWriter(self.options["path"], self.options["run"], schema)
+
+
+def manifest_schema(files: StructType) -> StructType:
+    kept = [field for field in files if field.name not in ("batch_key", "body")]
+    return StructType([StructField("batch_key", StringType()), StructField("bytes", LongType()), *kept])
+
 
-    kept = files.select(*keep).schema.fields
-    schema = StructType([StructField("batch_key", StringType()), StructField("bytes", LongType()), *kept])
-    return files.select("batch_key", "body", *keep).mapInPandas(write, schema)
+def write_files(files: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Write each (batch_key, body) row as the UTF-8 file ``root/batch_key``, all or none.
+
+    Returns the run's manifest: (batch_key, bytes) and the columns named in
+    ``keep`` for every file written.  A run that repeats a key replaces its file.
+    """
+    spark = files.sparkSession
+    spark.dataSource.register(RawBatchSink)
+    root, run = qualified(spark, root), uuid.uuid4().hex
+    rows = files.select("batch_key", "body", *keep)
+    rows.write.format("raw_batches").mode("append").option("run", run).save(root)
+    return spark.read.schema(manifest_schema(rows.schema)).parquet(f"{unquote(root)}/_landed/{run}.parquet")
 
 
 def read_envelopes(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
@@ -155,10 +217,11 @@ def read_envelopes_at(spark: SparkSession, root: str, keys: list[str]) -> DataFr
 
 
 def with_batch_key(df: DataFrame, root: str) -> DataFrame:
-    path = df.metadataColumn("_metadata").getField("file_path")
-    root_path = urlparse(root).path if "://" in root or root.startswith("file:") else os.path.abspath(root)
-    key = F.regexp_extract(path, r"\Q" + root_path.rstrip("/") + r"\E/(bronze/.*)$", 1)
-    return df.select("*", key.alias("batch_key"))
+    """Add the key of the file that each row came from: its path below ``root``."""
+    path = df.metadataColumn("_metadata").getField("file_path")  # percent-encoded, as is the root
+    folder = urlparse(qualified(df.sparkSession, root)).path.rstrip("/")
+    key = F.regexp_extract(path, r"\Q" + folder + r"\E/(bronze/.*)$", 1)
+    return df.select("*", F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))).alias("batch_key"))
 
 
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:

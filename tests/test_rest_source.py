@@ -5,6 +5,7 @@ fixed pages and record every request.
 """
 
 import json
+import re
 import sys
 from datetime import datetime
 
@@ -109,3 +110,61 @@ def test_exact_multiple_ends_with_an_empty_page(spark, scratch, partitions):
     assert offsets[:3] == [0, 10, 20]
     if partitions == 1:
         assert offsets == [0, 10, 20]
+
+
+class Desk:
+    """A made-up API over the rows in a JSON file; understands bounds and both orders of update time."""
+
+    def __init__(self, rows_path, log_path):
+        self.rows_path, self.log_path = rows_path, log_path
+
+    def __call__(self, params):
+        with open(self.log_path, "a") as log:
+            log.write(json.dumps(params) + "\n")
+        with open(self.rows_path) as f:
+            rows = json.load(f)
+        query = params["sysparm_query"]
+        for sign, bound in re.findall(r"sys_updated_on([<>])=([^^]*)", query):
+            rows = [r for r in rows if (r["sys_updated_on"] >= bound if sign == ">" else r["sys_updated_on"] <= bound)]
+        rows.sort(key=lambda r: (r["sys_updated_on"], r["sys_id"]), reverse="ORDERBYDESC" in query)
+        start = params["sysparm_offset"]
+        return 200, json.dumps({"result": rows[start : start + params["sysparm_limit"]]})
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_stream_of_changes_goes_on_from_its_checkpoint(spark, scratch, partitions):
+    desk, log = f"{scratch}/rows.json", f"{scratch}/log"
+    batches = []
+
+    def serve(*rows):
+        with open(desk, "w") as f:
+            json.dump([{"sys_id": key, "sys_updated_on": f"2024-06-01 {time}" if time != "bad" else time} for key, time in rows], f)
+
+    def run(fail=False):
+        def keep(batch, _):
+            if fail:
+                raise RuntimeError("made to fail")
+            batches.append(sorted((r.sys_id, r.sys_updated_on[11:16]) for r in batch.collect()))
+
+        changes = rest.follow_changes(spark, datetime(2024, 6, 1, 10), partitions)
+        writer = changes.writeStream.foreachBatch(keep).option("checkpointLocation", f"{scratch}/ckpt")
+        query = writer.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    rest.register(spark, Desk(desk, log))
+    old = [(f"old{i:02d}", f"10:{i:02d}:00") for i in range(25)]
+    serve(("before", "09:54:59"), ("edge", "09:55:00"), *old, ("junk", "bad"))
+    run()
+    assert batches == [sorted([("edge", "09:55"), *((key, time[:5]) for key, time in old)])]
+    # A row surfaces late, inside the overlap, and a new one arrives; the first try is lost.
+    serve(*old, ("late", "10:20:00"), ("new", "11:00:00"))
+    with pytest.raises(Exception):
+        run(fail=True)
+    run()
+    seen = [*((key, time[:5]) for key, time in old if time >= "10:19:00"), ("late", "10:20"), ("new", "11:00")]
+    assert batches[1:] == [sorted(seen)]
+    run()
+    assert len(batches) == 2  # nothing new, nothing read again

@@ -8,8 +8,10 @@ gives each partition's offset.  The sorted table is checkpointed to the shared
 checkpoint folder first so that the counts and the rows come from the same
 partitioning.
 
-``page`` returns one limit/offset slice; the limit is the feature, and Spark
-keeps only ``offset + limit`` rows per task before the final merge.
+``page`` returns one limit/offset slice; the limit is the feature.  Spark keeps
+only ``offset + limit`` rows per task before the final merge, which is little
+for the first pages.  For deep ones the rows before the page are counted by
+coarse keys instead, and only the stretch that holds the page is sorted.
 """
 
 from __future__ import annotations
@@ -106,8 +108,33 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     return big.join(small, on, how)
 
 
-def page(df: DataFrame, order: list[Column], offset: int, limit: int, name: str = "position") -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + limit`` in ``order``, with their position."""
-    head = df.orderBy(*order).limit(offset + limit)
-    numbered = head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+#: Offsets up to this many rows are sorted away, deeper ones are skipped by counting.
+SORTED_OFFSET = 10_000
+
+
+def page(df: DataFrame, order: list[Column], offset: int, limit: int, name: str = "position", seek: list[Column] = ()) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + limit`` in ``order``, with their position.
+
+    ``seek`` names keys that never fall in ``order``, coarse ones first and
+    none null (for example the hour, then the second of the leading time).
+    While more than SORTED_OFFSET rows lie before the page, the rows are counted
+    per key and only the keys that the page touches are looked at further.
+    """
+    before = 0
+    for key in seek:
+        if offset - before <= SORTED_OFFSET:
+            break
+        counts = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+        # One row per key: hours of the history, then seconds of an hour, and so on.
+        through = counts.withColumn("_through", F.sum("_rows").over(Window.orderBy("_key")) + before)
+        first = F.col("_through") - F.col("_rows")
+        touched = through.where((F.col("_through") > offset) & (first < offset + limit))
+        low, high, skipped = touched.agg(F.min("_key"), F.max("_key"), F.min(first)).first()
+        if low is None:  # the page lies behind the last row
+            return df.limit(0).withColumn(name, F.lit(0).cast("bigint"))
+        df, before = df.where(key.between(F.lit(low), F.lit(high))), skipped
+        if low != high:  # the next key is in order only among rows that share this one
+            break
+    head = df.orderBy(*order).limit(offset - before + limit)
+    numbered = head.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + before).cast("bigint"))
     return numbered.where(F.col(name) > offset)

@@ -70,7 +70,8 @@ def change_page(records: DataFrame, since: str, offset: int, limit: int) -> Data
     ts = parse_time("sys_updated_on")
     rows = records.withColumn("_ts", ts).where(F.col("_ts") >= F.lit(since).cast("timestamp"))
     order = [F.asc("_ts"), F.asc_nulls_first("sys_id"), F.asc("batch_key"), F.asc("record_index")]
-    out = page(rows, order, offset, limit)
+    second = F.unix_seconds("_ts")
+    out = page(rows, order, offset, limit, seek=[F.floor(second / 3600), second, F.coalesce("sys_id", F.lit(""))])
     return out.select("position", *[c for c in records.columns])
 
 

@@ -20,6 +20,13 @@ the API as an inclusive, update-ordered source-side query (this needs
 ``spark.sql.python.filterPushdown.enabled``, which ``read_incidents`` sets).
 A reader keeps the filters it was given, so load the source afresh for each
 scan rather than reusing one loaded DataFrame with different filters.
+
+The source can also be followed as a stream (``follow_changes``).  The stream's
+offset is the checkpoint: the greatest update time read so far.  Each
+micro-batch reads from five minutes before it, inclusive, up to the newest
+update at that moment, so changes that surface late and whatever a stop cut off
+are read again.  Rows may therefore come twice; merging by incident and update
+time removes them.
 """
 
 from __future__ import annotations
@@ -34,12 +41,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, GreaterThanOrEqual, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    GreaterThanOrEqual,
+    InputPartition,
+)
 
 from ticketlake.functions.parsing import RAW_FIELDS
 
 PAGE_SIZE = 10
 RETRYABLE_STATUS = (429, 500, 502, 503, 504)
+OVERLAP = timedelta(minutes=5)
 RETRY_WAITS = (1.0, 2.0, 4.0)  # seconds before the 2nd, 3rd and 4th attempt
 TIMEOUT_SECONDS = 30
 SOURCE_NAME = "ticket_api"
@@ -85,9 +99,21 @@ def page_params(offset: int, limit: int, query: str | None) -> dict:
     return params
 
 
-def incremental_query(lower_bound: str) -> str:
-    """Inclusive lower bound on update time, oldest first."""
-    return f"sys_updated_on>={lower_bound}^ORDERBYsys_updated_on"
+def incremental_query(lower_bound: str, upper_bound: str | None = None) -> str:
+    """Inclusive bounds on update time, oldest first."""
+    upper = f"^sys_updated_on<={upper_bound}" if upper_bound else ""
+    return f"sys_updated_on>={lower_bound}{upper}^ORDERBYsys_updated_on"
+
+
+NEWEST_FIRST = "ORDERBYDESCsys_updated_on"
+TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
+
+
+def _time(text: str | None) -> datetime | None:
+    try:
+        return datetime.strptime(text or "", TIME_FORMAT)
+    except ValueError:
+        return None
 
 
 def fetch_page(transport, params: dict, sleep=time.sleep, waits=RETRY_WAITS) -> list:
@@ -137,10 +163,13 @@ class _Reader(DataSourceReader):
         return [InputPartition(i) for i in range(self.partitions_n)]
 
     def read(self, partition):
-        page = partition.value
+        yield from self.pages_from(partition.value, self.query)
+
+    def pages_from(self, page: int, query: str | None):
+        """Rows of every ``partitions_n``-th page until one is short."""
         while True:
             offset = page * self.page_size
-            rows = fetch_page(self.transport, page_params(offset, self.page_size, self.query), self.sleep)
+            rows = fetch_page(self.transport, page_params(offset, self.page_size, query), self.sleep)
             for i, record in enumerate(rows):
                 record = record if isinstance(record, dict) else {}
                 yield (offset, i, *[_text(record.get(f)) for f in RAW_FIELDS])
@@ -149,6 +178,40 @@ class _Reader(DataSourceReader):
             page += self.partitions_n
 
 
+class _Changes(DataSourceStreamReader):
+    """Micro-batches of changes between two checkpoints."""
+
+    def __init__(self, reader: _Reader, options: dict):
+        self.reader = reader
+        self.start = options["since"]
+        self.overlap = timedelta(seconds=float(options.get("overlapSeconds", OVERLAP.total_seconds())))
+
+    def initialOffset(self):
+        return {"checkpoint": self.start}
+
+    def latestOffset(self):
+        """The newest valid update time at the API; junk texts may sort before it."""
+        page = 0
+        while True:
+            params = page_params(page * self.reader.page_size, self.reader.page_size, NEWEST_FIRST)
+            rows = fetch_page(self.reader.transport, params, self.reader.sleep)
+            times = [t for t in (_time(_text(r.get("sys_updated_on"))) for r in rows if isinstance(r, dict)) if t]
+            if times:
+                return {"checkpoint": max(times).strftime(TIME_FORMAT)}
+            if len(rows) < self.reader.page_size:
+                return {"checkpoint": self.start}
+            page += 1
+
+    def partitions(self, start, end):
+        low = (_time(start["checkpoint"]) - self.overlap).strftime(TIME_FORMAT)
+        query = incremental_query(low, end["checkpoint"])
+        return [InputPartition((i, query)) for i in range(self.reader.partitions_n)]
+
+    def read(self, partition):
+        page, query = partition.value
+        yield from self.reader.pages_from(page, query)
+
+
 class TicketApiSource(DataSource):
     """``spark.read.format("ticket_api")``; see ``register``."""
 
@@ -171,6 +234,9 @@ class TicketApiSource(DataSource):
             )
         return _Reader(transport, type(self).sleep, dict(self.options))
 
+    def streamReader(self, schema):
+        return _Changes(self.reader(schema), dict(self.options))
+
 
 def register(spark: SparkSession, transport=None, sleep=None) -> str:
     """Register the source (optionally with a transport and a sleep function)."""
@@ -196,7 +262,7 @@ def changes_since_checkpoint(
     spark: SparkSession,
     checkpoint: datetime | None,
     as_of: datetime,
-    overlap: timedelta = timedelta(minutes=5),
+    overlap: timedelta = OVERLAP,
     lookback: timedelta = timedelta(days=1),
     partitions: int = 1,
     **options,
@@ -204,3 +270,13 @@ def changes_since_checkpoint(
     """Incremental read: from ``checkpoint - overlap``, or the last ``lookback``."""
     start = checkpoint - overlap if checkpoint is not None else as_of - lookback
     return read_incidents(spark, partitions, since=start.strftime("%Y-%m-%d %H:%M:%S"), **options)
+
+
+def follow_changes(spark: SparkSession, since: datetime, partitions: int = 1, **options) -> DataFrame:
+    """The API's changes as a stream, from five minutes before ``since``.
+
+    ``since`` is the saved checkpoint of the pipeline.  Once the stream has a
+    checkpoint of its own it goes on from there instead.
+    """
+    reader = spark.readStream.format(SOURCE_NAME).option("partitions", partitions)
+    return reader.option("since", since.strftime(TIME_FORMAT)).options(**options).load()

@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ticketlake.llm import benchmark_leaks, language, passages, quality, simhash, source_mixing, token_files
 from ticketlake.llm.components import smallest_reachable
+from ticketlake.llm.tables import join_groups, stored
 from ticketlake.llm.text import split_words, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +140,53 @@ def test_benchmark_leaks_survive_substitutions(spark):
     assert benchmark_leaks.leaks(frame(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_in_any_script_and_at_any_length(spark):
+    sentences = ["Η ΟΔΟΣ ΤΗΣ ΣΟΦΙΑΣ είναι ο λόγος του ΣΩΚΡΑΤΗΣ", "İstanbul'da IŞIK ve ısı çok güzel bir şehir", "Straße GROẞE Übung Äpfel und Öl im Haus",
+                 "ДОБРЫЙ день всем Людям на этой земле", "ǅungla ﬁne ÅNGSTRÖM Kelvin ΐ ŉ one two three", "人工 智能 模型 训练 数据 质量 很 重要"]
+    rng, items, docs, changed = np.random.default_rng(7), [], [], []
+    for i, sentence in enumerate(sentences):
+        items.append((i, sentence))
+        docs += [(i, f"Before {sentence} after", None, None), (100 + i, sentence.replace(" ", "\n"), None, None)]
+    for length in range(5, 41):
+        words = [f"k{length}n{i}" for i in range(length)]
+        items.append((length + 1000, " ".join(words)))
+        for k in range(20):
+            gone = rng.choice(length, length // 5, replace=False)
+            text = " ".join("other" if i in gone else w for i, w in enumerate(words))
+            docs.append((10_000 * length + k, f"some words {text} and more", None, None))
+            changed.append((10_000 * length + k, length + 1000))
+    benchmark = spark.createDataFrame([*items, (9999, "more"), (9998, "and more")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaks(frame(spark, docs), benchmark).collect()}
+    assert found >= {(n + i, i) for i in range(len(sentences)) for n in (0, 100)}
+    for length in range(5, 41):
+        own = [pair for pair in changed if pair[1] == length + 1000]
+        assert len(found.intersection(own)) >= 0.9 * len(own)
+    assert not {item for _, item in found} & {9998, 9999}  # too short to tell anything
+    assert benchmark_leaks.leaks(frame(spark, docs).limit(0), benchmark).count() == 0
+
+
+def test_texts_that_share_an_id_keep_what_is_their_own(spark):
+    rows = [(1, " ".join(BASE[:80]), None, None), (2, " ".join(BASE[:80]), None, None), (2, " ".join(BASE[100:180]), None, None),
+            (3, " ".join(BASE[:80]), None, None), (3, None, None, None)]
+    got = Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in passages.without_repeats(frame(spark, rows)).collect())
+    assert got == Counter([(1, 80, 0), (2, 80, 80), (2, 80, 0), (3, 80, 80), (3, 0, 0)])
+
+
+def test_rows_of_a_large_group_are_spread(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, 7, if(id % 50 = 1, null, id)) as k")
+    groups = stored(rows.where("k is not null").groupBy("k").agg(F.count("*").alias("size"), F.min("id").alias("low")), "groups")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        joined = join_groups(rows, groups, ["k"], "size", "id")
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.where("low is distinct from if(k = 7, 0, k)").count() == 0 and sum(tasks) == 20_000
+        assert max(tasks) < 2 * 20_000 / len(tasks)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_source_mixing_meets_targets(spark):
     sizes = {"a": 3000, "b": 3000, "c": 60, "é": 2000, None: 500}
     docs = [(i * 10 + k, source, size // 10) for k, (source, size) in enumerate(sizes.items()) for i in range(10)]

@@ -1,10 +1,14 @@
 """Conversations, vectors and archives against brute-force answers (all inputs are made up)."""
 
 import base64
+import glob
+import gzip
 import hashlib
 from collections import Counter
+from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ticketlake.llm import chat_format, vectors, warc
@@ -58,13 +62,41 @@ def test_near_vectors(spark, monkeypatch):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [300, 50_000, 1_000_000_000])
+def test_default_hashes_find_pairs_at_the_threshold(rows):
+    rng, size = np.random.default_rng(6), 48
+    a, b = (rng.standard_normal((3000, size)) for _ in "ab")
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    batch = pa.RecordBatch.from_pydict({"rep": range(6000), "copies": [1] * 6000, "v": np.concatenate([a, b]).tolist()})
+    (keys, sketches) = ([], [])
+    for part in vectors._hasher(vectors.plan_hashes(rows, 0.95), seed=11)(iter([batch])):
+        keys += part.column("keys").to_pylist()
+        sketches += part.column("sketch").to_pylist()
+    met = (np.array(keys[:3000]) == np.array(keys[3000:])).any(axis=1)
+    apart = [(int.from_bytes(x) ^ int.from_bytes(y)).bit_count() for x, y in zip(sketches[:3000], sketches[3000:], strict=True)]
+    assert met.mean() > 0.99 and max(apart) <= vectors.sketch_bits_apart(0.95) < vectors.SKETCH_BITS / 3
+
+
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.01, 0.0]), (3, [0.01, 1.0, 0.0]), (4, [0.0, 1.01, 0.01]), (5, [0.0, 0.0, 1.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.99999).collect()
+    assert Counter((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == Counter(
+        [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (4, 2, 1), (5, 0, 5)]
+    )
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a", "same"), (2, "http://b", "same"), (3, None, None), (4, "u\r\nX: y", ""), (5, "http://c", "é" * 50_000),
              (6, "http://d", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"), (7, "http://e", "s"), (8, "http://f", "s")]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
-    warc.write_archives(table, f"{scratch}/warc", least_bytes=2, pages_per_file=2)
+    warc.write_archives(table, f"{scratch}/warc", least_bytes=2, pages_per_file=2, captured_at=datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc))
     rows = warc.captures(warc.read_archives(spark, f"{scratch}/warc")).collect()
     assert len(rows) == len(pages) and all(r["request"] and r["metadata"] for r in rows)
+    headers = [line for name in glob.glob(f"{scratch}/warc/*.gz") for line in gzip.open(name, "rt", newline="").read().split("\r\n")]
+    assert headers.count("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest") == 1
+    assert sum(h == "WARC-Date: 2024-05-06T07:08:09Z" for h in headers) == 3 * len(pages)
     for page, _, html in pages:
         found = next(r["response"] for r in rows if r["record_id"] == f"<urn:page:capture:{page}>")
         body = (html or "").encode()
@@ -76,3 +108,25 @@ def test_archives_round_trip(spark, scratch):
     with pytest.raises(ValueError, match="no whole record"):
         list(warc.parse(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"))
     assert Counter(r["response"]["target_uri"] for r in rows)["u  X: y"] == 1
+
+
+def test_long_pages_get_an_archive_of_their_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "LONG_PAGE", 1000)
+    pages = spark.createDataFrame([(i, "u", "x" * (2000 if i < 3 else 5) + str(i)) for i in range(12)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/long")
+    records = warc.read_archives(spark, f"{scratch}/long").where("type = 'response'")
+    files = [len(gzip.open(name).read()) for name in glob.glob(f"{scratch}/long/*.gz")]
+    assert records.count() == 12 and sum(size > 2000 for size in files) >= 3 and max(files) < 9000
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.captures(warc.read_archives(spark, f"{scratch}/none")).count() == 0
+
+
+def test_captures_of_whole_pages(spark, scratch):
+    pages = [(1, "same"), (2, "same"), (3, None), (4, "é"), (5, ""), (6, "same")]
+    spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r["page_id"]: tuple(r)[1:] for r in warc.page_captures(spark, scratch).collect()}
+    for page, html in pages:
+        body = (html or "").encode()
+        latest = max(p for p, h in pages if (h or "") == (html or ""))
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        assert got[page] == (len(body), digest, "response" if page == latest else "revisit", None if page == latest else latest)

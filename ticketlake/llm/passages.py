@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tables import read, stored
+from ticketlake.llm.tables import join_groups, read, stored
 from ticketlake.llm.text import gram_hashes, mixed, slices, split_words, texts_of, word_hashes
 
 WINDOW_WORDS = 50
@@ -121,24 +121,31 @@ def without_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame
     holders of a passage, however many there are.
 
     Null texts have no words.  Rows without a doc_id keep all words and count
-    for no other row; rows that share a doc_id don't repeat each other.
+    for no other row; rows that share a doc_id don't repeat each other, and each
+    keeps what no earlier document has.
     """
     rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     same = [F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("crc")]
     texts = stored(rows.where("doc_id is not null and text is not null").select("doc_id", *same), "text-hashes")
-    first = texts.groupBy("hash", "crc").agg(F.min("doc_id").alias("original"))
-    copies = stored(texts.join(first, ["hash", "crc"]).where("doc_id > original").select("doc_id").distinct(), "copies")
+    first = texts.groupBy("hash", "crc").agg(F.min("doc_id").alias("original"), F.count("*").alias("size"))
+    several = stored(first.where("size > 1"), "text-groups")
+    copied = join_groups(texts, several, ["hash", "crc"], "size", "doc_id").groupBy("doc_id").agg(
+        F.min(F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False))).alias("copied")
+    )
+    copies = stored(copied.where("copied").select("doc_id"), "copies")  # ids of which every text is a copy
 
     anchors = stored(rows.where("doc_id is not null").mapInArrow(_anchors(size), "doc_id long, anchor long"), "anchors")
     anchors = anchors.join(copies, "doc_id", "left_anti")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = anchors.join(shared.where("low < high").select("anchor"), "anchor").groupBy("doc_id").agg(
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
+    shared = stored(shared.where("low < high").select("anchor", "low", "size"), "shared-anchors")
+    shared = join_groups(anchors, shared, ["anchor"], "size", "doc_id").where("low is not null").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("anchors")
     )
     runs = rows.join(shared, "doc_id").mapInArrow(_candidates(size), "doc_id long, first long, second int")
     runs = stored(runs, "runs")
-    starts = runs.groupBy("first", "second").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    later = runs.join(starts.where("low < high"), ["first", "second"]).where("doc_id > low")
+    starts = runs.groupBy("first", "second").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
+    starts = stored(starts.where("low < high").drop("high"), "run-starts")
+    later = join_groups(runs, starts, ["first", "second"], "size", "doc_id").where("doc_id > low")
     repeated = later.groupBy("doc_id").agg(F.collect_set("first").alias("repeated"))
     marks = repeated.join(copies.withColumn("copied", F.lit(True)), "doc_id", "full")
     marked = rows.join(marks, "doc_id", "left").select(

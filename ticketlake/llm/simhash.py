@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.components import smallest_reachable
-from ticketlake.llm.tables import read, stored
+from ticketlake.llm.tables import join_groups, read, stored
 from ticketlake.llm.text import slices
 
 SEED = 42
@@ -170,15 +170,19 @@ def near_documents(documents: DataFrame, shingle_words: int = 4, max_bits: int =
             keys, of = ring_keys(values.view(np.uint64), max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values[of])], ["key", "fingerprint"])
 
-    distinct = prints.select("fingerprint").distinct()
-    buckets = distinct.mapInArrow(spread, "key long, fingerprint long").repartition("key").sortWithinPartitions("key")
+    distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min("doc_id").alias("least"))
+    distinct = stored(distinct, "distinct-fingerprints")
+    buckets = distinct.select("fingerprint").mapInArrow(spread, "key long, fingerprint long").repartition("key").sortWithinPartitions("key")
     edges = buckets.mapInArrow(_bucket_links(max_bits), "a long, b long")
     parts = smallest_reachable(edges)
-    placed = prints.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("part")
+    # Fingerprints learn their component first, then documents that of their fingerprint.
+    placed = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "size", "least", F.coalesce("component", "fingerprint").alias("part")
     )
-    first = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(first, "part").select("doc_id", "fingerprint", "component_id")
+    first = placed.groupBy("part").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    named = join_groups(placed, stored(first, "components"), ["part"], "members", "fingerprint")
+    named = stored(named.select("fingerprint", "size", "component_id"), "fingerprint-components")
+    return join_groups(prints, named, ["fingerprint"], "size", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -6,15 +6,19 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tables import read
+from ticketlake.llm.tables import join_groups, read, stored
 from ticketlake.session import new_work_dir
 
 PAGES_PER_FILE = 500
+#: Pages of so many bytes get an archive of their own, so an archive of many pages stays under 64 MB.
+LONG_PAGE = 128 << 10
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
     "declared_digest string, block_digest string, block_bytes long, block binary"
@@ -29,9 +33,9 @@ def base32_sha1(text: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record(kind: Column | str, number: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
+def _record(kind: Column | str, number: Column, date: str, headers: list[tuple[str, Column]], block: Column) -> Column:
     lines = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.lit(kind) if isinstance(kind, str) else kind)]
-    lines += [F.concat(F.lit("WARC-Record-ID: "), number), F.lit("WARC-Date: 2024-01-01T00:00:00Z")]
+    lines += [F.concat(F.lit("WARC-Record-ID: "), number), F.lit(f"WARC-Date: {date}")]
     lines += [F.concat(F.lit(f"{name}: "), value) for name, value in headers]  # a null header is left out
     lines.append(F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")))
     return F.concat(F.concat_ws(_CRLF, *lines), F.lit(_CRLF * 2), block)
@@ -45,7 +49,9 @@ def _page_of(name: Column) -> Column:
     return F.regexp_extract(name, r":(-?\d+)>$", 1).try_cast("long")
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_file: int = PAGES_PER_FILE) -> None:
+def write_archives(
+    pages: DataFrame, path: str, least_bytes: int = 0, pages_per_file: int = PAGES_PER_FILE, captured_at: datetime | None = None
+) -> None:
     """Write a request, a response or revisit, and a metadata record for every page.
 
     ``pages`` has page_id, url and html; a null html is an empty payload, and
@@ -54,17 +60,19 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_
     page_id is the response; the others are revisits that name it and carry no
     payload.  An archive is plain text in UTF-8 whose records end in two line
     breaks, so Spark's text writer makes the files, compressed by gzip; each
-    holds ``pages_per_file`` captures at most.
+    holds ``pages_per_file`` captures at most, or one long page.  Records are
+    dated ``captured_at``, by default the time of this call.
     """
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("digest", base32_sha1(F.col("html")))
     keep = F.octet_length("html") >= least_bytes
     kept = rows.select("digest", "page_id", keep.alias("_equal")).where("_equal").groupBy("digest")
-    latest = kept.agg(F.max("page_id").alias("latest"))
-    rows = rows.join(latest, "digest", "left")
-    revisit = keep & (F.col("page_id") != F.col("latest"))
+    equal = kept.agg(F.max("page_id").alias("latest"), F.count("*").alias("size")).where("size > 1")
+    rows = join_groups(rows, stored(equal, "equal-pages"), ["digest"], "size", "page_id")
+    revisit = F.coalesce(keep & (F.col("page_id") != F.col("latest")), F.lit(False))
     page, uri = F.coalesce(F.col("page_id").cast("string"), F.lit("")), ("WARC-Target-URI", F.col("url"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF * 2}"),
                     F.when(revisit, "").otherwise(F.col("html")))
@@ -72,18 +80,21 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_
     about = F.concat(F.lit("payload-bytes: "), F.octet_length("html").cast("string"), F.lit(_CRLF))
     capture = ("WARC-Concurrent-To", _name("capture", page))
     records = F.array(
-        _record("request", _name("request", page), [capture, uri, ("Content-Type", F.lit("application/http; msgtype=request"))], get),
+        _record("request", _name("request", page), date, [capture, uri, ("Content-Type", F.lit("application/http; msgtype=request"))], get),
         _record(
-            F.when(revisit, "revisit").otherwise("response"), _name("capture", page),
+            F.when(revisit, "revisit").otherwise("response"), _name("capture", page), date,
             [uri, ("Content-Type", F.lit("application/http; msgtype=response")),
              ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-             ("WARC-Refers-To", F.when(revisit, _name("capture", F.col("latest"))))],
+             ("WARC-Refers-To", F.when(revisit, _name("capture", F.col("latest")))),
+             ("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE)))],
             http,
         ),
-        _record("metadata", _name("metadata", page), [capture, uri, ("Content-Type", F.lit("application/warc-fields"))], about),
+        _record("metadata", _name("metadata", page), date, [capture, uri, ("Content-Type", F.lit("application/warc-fields"))], about),
     )
-    lines = rows.select(F.explode(records).alias("value"))
-    lines.write.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 3 * pages_per_file).text(path)
+    long = F.octet_length("html") >= LONG_PAGE
+    for some, captures_per_file in ((~long, pages_per_file), (long, 1)):
+        lines = rows.where(some).select(F.explode(records).alias("value")).write.mode("append").option("lineSep", _CRLF * 2)
+        lines.option("compression", "gzip").option("maxRecordsPerFile", 3 * captures_per_file).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -267,6 +267,18 @@ def test_quality_on_held_out_documents(spark):
     assert kept == {i for i, s in scores.items() if s >= quality.KEEP_FROM}
 
 
+def test_quality_of_texts_that_differ_only_in_their_words(spark):
+    rng, rows = np.random.default_rng(8), []
+    kinds = [[f"{a}{b}{c}" for a in "bdgk" for b in vowels for c in "lmnrst"] for vowels in ("ae", "io")]  # alike in all but letters
+    for i in range(400):
+        rows.append((i, " ".join(rng.choice(kinds[i % 2], 60)) + ".", None, None))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    model = quality.train(frame(spark, rows), labels)
+    found = quality.scored(frame(spark, [*rows[200:], rows[399]]), model).collect()
+    assert np.mean([(r["score"] >= quality.KEEP_FROM) == r["doc_id"] % 2 for r in found]) > 0.95
+    assert len({r["score"] for r in found if r["doc_id"] == 399}) == 1 and len(found) == 201
+
+
 def test_languages_on_held_out_documents(spark):
     parts = {"aa": "tha ing ed ly", "ab": "tha ung er lich", "ba": "ción ado que los", "bb": "ção ado que dos"}
     rng, rows = np.random.default_rng(2), []

@@ -140,7 +140,10 @@ def train(documents: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageModel
 
 
 def predicted(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document; UNKNOWN if it has no letter."""
+    """(doc_id, lang_pred, score) of every document; UNKNOWN if it has no letter.
+
+    Null texts have none; repeated rows each get their prediction.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

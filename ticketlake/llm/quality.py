@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.tables import read
-from ticketlake.llm.text import mixed, slices, split_words, texts_of, utf8, word_hashes
+from ticketlake.llm.text import gram_hashes, mixed, slices, split_words, texts_of, utf8, word_hashes
 
 TRAINING_ROWS = 8_000
 PAIRS = 40_000
@@ -20,6 +21,12 @@ FEATURES = (
     "log words", "word length", "distinct words", "word repeated next", "upper case", "digits", "marks", "other symbols",
     "beyond ASCII", "words with symbols", "words in capitals", "words per line",
 )
+#: Cells for hashed words and for hashed runs of RUN_BYTES bytes; each holds the root of its share of the text.
+CELLS = 128
+RUN_BYTES = 4
+WIDTH = len(FEATURES) + 2 * CELLS
+#: Ridge penalties per pair: the many cells are held back more than the few FEATURES.
+PENALTY, CELL_PENALTY = 1e-3, 3e-2
 _UPPER, _DIGIT, _MARK, _SYMBOL, _WIDE, _LETTER = (1 << i for i in range(6))
 _KIND = np.zeros(256, np.uint8)
 _KIND[[*range(0x41, 0x5B)]] = _UPPER | _LETTER
@@ -31,7 +38,11 @@ _KIND[0x80:] = _WIDE
 
 
 def features(column: pa.Array) -> np.ndarray:
-    """One row of FEATURES for every text, from its bytes and word hashes."""
+    """FEATURES and cells of every text, from its bytes and word hashes.
+
+    The cells tell which words and character runs a text uses, whatever its
+    looks.  ASCII letters count in lower case there.
+    """
     data, bounds = utf8(column)
     words = split_words(column)
     kinds, text, counts = _KIND[data], texts_of(words.firsts), np.diff(words.firsts)
@@ -51,7 +62,17 @@ def features(column: pa.Array) -> np.ndarray:
     repeated = np.concatenate([own[1:] == own[:-1], [False]])[: len(own)]
     capitals = (in_words(_UPPER) > 1) & (in_words(_UPPER) == in_words(_LETTER))
     lines = share(data == 0x0A, bounds, np.ones(size)) + 1
-    return np.stack(
+
+    def cells(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        cell = (hashes >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+        found = np.bincount(owner * CELLS + cell, minlength=size * CELLS).reshape(size, CELLS)
+        return np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
+
+    lower = split_words(pc.ascii_lower(column))
+    runs = mixed(gram_hashes(lower.data.astype(np.uint64), RUN_BYTES))
+    of_run = np.repeat(np.arange(size), chars)[: len(runs)]
+    whole = np.arange(len(runs)) + RUN_BYTES <= bounds[1:][of_run]  # no run goes over the end of a text
+    surface = np.stack(
         [
             np.log1p(counts), share(words.ends - words.starts, words.firsts, counts), distinct,
             share(repeated, words.firsts, counts),
@@ -61,6 +82,7 @@ def features(column: pa.Array) -> np.ndarray:
         ],
         axis=1,
     )
+    return np.hstack([surface, cells(word_hashes(lower), text), cells(runs[whole], of_run[whole])])
 
 
 class QualityModel(NamedTuple):
@@ -87,7 +109,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5)
     label 0.  With one label only, every document scores above the cut.
     """
     if not len(rows):
-        rows = np.zeros((1, len(FEATURES)))
+        rows = np.zeros((1, WIDTH))
     center, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
     scaled = np.clip((rows - center) / scale, -8, 8)
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
@@ -96,14 +118,14 @@ def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5)
         return QualityModel(center, scale, weights, 1.0 if len(bad) else -1.0)
     rng = np.random.default_rng(seed)
     differ = scaled[rng.choice(good, pairs)] - scaled[rng.choice(bad, pairs)]
-    penalty = 1e-3 * len(differ)
+    penalty = len(differ) * np.where(np.arange(len(weights)) < len(FEATURES), PENALTY, CELL_PENALTY)
     for _ in range(25):
         lost = 1 / (1 + np.exp(np.clip(differ @ weights, -30, 30)))
         slope = differ.T @ lost - penalty * weights
-        curve = (differ * (lost * (1 - lost))[:, None]).T @ differ + penalty * np.eye(len(weights))
+        curve = (differ * (lost * (1 - lost))[:, None]).T @ differ + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     raw = np.sort(scaled @ weights)
     at = min(len(bad), len(raw) - 1)
@@ -122,7 +144,7 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROW
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = features(batch.column("text"))
-            offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(FEATURES))
+            offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WIDTH)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("quality"), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], ["quality", "x"]
             )
@@ -130,13 +152,13 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROW
     # Bounded by most_rows, so the labels can go to every task and no text is shuffled.
     joined = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality")
     rows = joined.mapInArrow(run, "quality int, x array<double>").toPandas()
-    x = np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, len(FEATURES)))
+    x = np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, WIDTH))
     order = np.lexsort((*x.T, rows["quality"].to_numpy()))  # so that the model doesn't depend on task order
     return fit(x[order], rows["quality"].to_numpy()[order])
 
 
 def scored(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score) of every document; null texts count as empty."""
+    """(doc_id, score) of every document; null texts count as empty, and repeated rows each get their score."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

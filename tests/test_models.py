@@ -1,5 +1,7 @@
 """Held-out quality of the two models."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -47,3 +49,21 @@ def test_sla_scores_every_open_incident_with_a_target(spark):
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == 0
     assert scored.select("incident_id").distinct().count() == scored.count()
+
+
+def test_breach_grows_likelier_the_longer_an_incident_is_open(spark, scratch):
+    base = data_dir("sf0.01")
+    records = read_table(spark, base, INCIDENT_RECORDS)
+    resolved = history.resolution_times(history.dated_versions(records), clean.bronze_to_silver(records))
+    fact = pipeline.fact_rows(spark, base)
+    model = models.save_and_reload(models.train_sla_model(models.sla_training_rows(resolved, fact)), f"{scratch}/open")
+    as_of, target = datetime(2024, 7, 1), models.SLA_TARGET_HOURS["Low"]
+    one = fact.where("priority_label = 'Low' and state_label = 'New'").first().asDict()
+    # One incident as it would stand after different times open, one without a creation time, one without a target.
+    made = [one | {"incident_id": str(i), "created_at": as_of - timedelta(hours=s * target) if s else None}
+            for i, s in enumerate([0.05, 0.5, 0.95, 1.5, None])]
+    made.append(made[0] | {"incident_id": "5", "priority_label": "Unknown"})
+    rows = spark.createDataFrame([tuple(r.values()) for r in made], fact.schema)
+    found = {r.incident_id: r.breach_probability for r in models.score_open_incidents(model, rows, as_of).collect()}
+    assert 0 < found["0"] < found["1"] < found["2"] < found["3"] == 1.0
+    assert found["4"] is None and found["5"] is None

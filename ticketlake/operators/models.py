@@ -100,12 +100,20 @@ def classify_held_out(silver: DataFrame, model_path: str) -> DataFrame:
     return predict_categories(model, silver.where(held_out()))
 
 
+def with_target(fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
+    """Fact rows with their SLA target, null where the priority has none."""
+    target = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
+    return fact.withColumns(
+        {
+            "sla_target_hours": F.try_element_at(target, F.col("priority_label")),
+            "category_key": F.coalesce(F.col("category"), F.lit("Unknown")),
+        }
+    )
+
+
 def sla_features(fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
     """Fact rows with their SLA target (rows without a target are dropped)."""
-    target = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
-    return fact.withColumn("sla_target_hours", F.try_element_at(target, F.col("priority_label"))).where(
-        F.col("sla_target_hours").isNotNull()
-    ).withColumn("category_key", F.coalesce(F.col("category"), F.lit("Unknown")))
+    return with_target(fact, targets).where(F.col("sla_target_hours").isNotNull())
 
 
 def sla_compliance(resolved: DataFrame, fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
@@ -126,12 +134,12 @@ def sla_compliance(resolved: DataFrame, fact: DataFrame, targets: dict = SLA_TAR
 
 
 def sla_pipeline() -> Pipeline:
-    """Priority, urgency, impact and category -> logistic regression."""
+    """Priority, urgency, impact, category and the time already open -> logistic regression."""
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["priority_label", "category_key"], outputCols=["p_idx", "c_idx"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["p_idx", "c_idx"], outputCols=["p_vec", "c_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["p_vec", "c_vec", "urgency_f", "impact_f"], outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=["p_vec", "c_vec", "urgency_f", "impact_f", "open_share"], outputCol="features", handleInvalid="keep"),
             LogisticRegression(featuresCol="features", labelCol="breached", maxIter=50, regParam=0.01),
         ]
     )
@@ -143,12 +151,24 @@ def _numeric(df: DataFrame) -> DataFrame:
     )
 
 
+#: Moments at which closed incidents are looked back on, as parts of their target.
+OPEN_SHARES = (0.0, 0.2, 0.4, 0.6, 0.8)
+
+
 def sla_training_rows(resolved: DataFrame, fact: DataFrame, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
-    """Closed incidents labelled by whether closure came after the target."""
+    """Closed incidents as they stood at several moments while still open.
+
+    Each row tells how much of the target had passed (``open_share``) and
+    whether closure came after the target in the end.  An incident closed after
+    a third of its target counts at the first moments only, so the model learns
+    how likely a breach is given the time already open.
+    """
     labelled = sla_features(fact, targets).join(
         resolved.select(F.col("sys_id").alias("incident_id"), "resolution_hours"), "incident_id"
     )
-    return _numeric(labelled).withColumn(
+    moments = _numeric(labelled).withColumn("open_share", F.explode(F.array(*map(F.lit, OPEN_SHARES))))
+    still_open = F.col("resolution_hours") > F.col("open_share") * F.col("sla_target_hours")
+    return moments.where(still_open | (F.col("open_share") == 0)).withColumn(
         "breached", (F.col("resolution_hours") > F.col("sla_target_hours")).cast("double")
     )
 
@@ -158,16 +178,19 @@ def train_sla_model(training: DataFrame) -> PipelineModel:
 
 
 def score_open_incidents(model: PipelineModel, fact: DataFrame, as_of: datetime, targets: dict = SLA_TARGET_HOURS) -> DataFrame:
-    """Breach probability for every open incident at ``as_of``.
+    """Breach probability for every open incident at ``as_of``, given the time it has been open.
 
-    An incident already open longer than its target has breached
-    (probability 1); otherwise the model's probability is used.
+    An incident open longer than its target has breached (probability 1).
+    Without a creation time, or a target for its priority, nothing can be said
+    and the probability is null.
     """
-    open_rows = fact.where(~F.col("state_label").eqNullSafe("Closed") & F.col("created_at").isNotNull())
-    scored = model.transform(_numeric(sla_features(open_rows, targets)))
-    model_p = vector_to_array("probability").getItem(1)
+    open_rows = fact.where(~F.col("state_label").eqNullSafe("Closed"))
     open_hours = (F.lit(as_of_micros(as_of)) - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
-    probability = F.when(open_hours > F.col("sla_target_hours"), F.lit(1.0)).otherwise(model_p)
+    share = open_hours / F.col("sla_target_hours")
+    rows = _numeric(with_target(open_rows, targets)).withColumn("open_share", F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.0)))
+    scored = model.transform(rows.withColumn("priority_label", F.coalesce("priority_label", F.lit("Unknown"))))
+    model_p = vector_to_array("probability").getItem(1)
+    probability = F.when(share > 1, F.lit(1.0)).when(share.isNotNull(), model_p)
     return scored.select(
         "incident_id",
         "priority_label",

@@ -238,6 +238,15 @@ def test_token_files_round_trip(spark, scratch):
         at += len(ids)
 
 
+def test_tokenizers_that_keep_white_space_are_refused(scratch):
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+
+    Tokenizer(WordLevel({"some words": 0, "?": 1}, unk_token="?")).save(f"{scratch}/whole_texts.json")
+    with pytest.raises(ValueError, match="white space"):
+        token_files.PieceTokenizer(f"{scratch}/whole_texts.json")
+
+
 def test_code_lengths_are_the_best_within_the_limit():
     import heapq
 

@@ -25,7 +25,7 @@ LONGEST_CODE = 20
 BLOCK_IDS = 512
 KEPT_PIECES = 1_500_000
 SLOT_BITS = 22
-FILES = "part int, part_start long, doc_id long, n_tokens long, checkpoints array<int>, bits binary"
+FILES = "part int, part_start long, doc_id long, n_tokens long, checkpoints array<long>, bits binary"
 
 _LETTER, _DIGIT, _SYMBOL, _OTHER = range(1, 5)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -95,6 +95,8 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
+        if self.ids(b" Some  WORDS\n", False) != self.ids(b"some words", False):
+            raise ValueError(f"{path} keeps case or white space; texts can't be cut into words for it")
         self.forget()
 
     def forget(self, room: int = KEPT_PIECES) -> None:
@@ -305,7 +307,7 @@ def write_tokens(documents: DataFrame, path: str, model: str, end_id: int = END_
             blocks = -(-counts // BLOCK_IDS)
             block_starts = np.concatenate([[0], np.cumsum(blocks)]).astype(np.int32)
             nth = np.arange(block_starts[-1]) - np.repeat(block_starts[:-1], blocks)
-            checkpoints = within[np.repeat(firsts, blocks) + nth * BLOCK_IDS].astype(np.int32)
+            checkpoints = within[np.repeat(firsts, blocks) + nth * BLOCK_IDS].astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(counts), part, np.int32)), pa.array(before + firsts), batch.column("doc_id"),

@@ -43,6 +43,13 @@ def folder_of(batch_key: str | Column = "batch_key") -> Column:
     return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
 
 
+def landing_day(batch_key: str | Column = "batch_key") -> Column:
+    """Date of the year, month and day folders in a batch key; null without a valid one."""
+    c = F.col(batch_key) if isinstance(batch_key, str) else batch_key
+    folders = F.regexp_extract(c, r"year=(\d{4})/month=(\d{2})/day=(\d{2})", 0)
+    return F.to_date(F.try_to_timestamp(folders, F.lit("'year='yyyy'/month='MM'/day='dd")))
+
+
 def ingestion_time(c: str | Column = "ingestion_timestamp") -> Column:
     """ISO 8601 ingestion time (with offset) as a timestamp; null when unreadable."""
     c = F.col(c) if isinstance(c, str) else c

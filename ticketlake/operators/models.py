@@ -61,11 +61,19 @@ def category_pipeline() -> Pipeline:
     )
 
 
+def labelled_descriptions(silver: DataFrame, *keep: str) -> DataFrame:
+    """(short_description, label_text) of the incidents that have both, and the columns in ``keep``."""
+    rows = silver.select("short_description", category_label().alias("label_text"), *keep)
+    return rows.where(F.col("label_text").isNotNull() & F.col("short_description").isNotNull())
+
+
 def train_category_model(silver: DataFrame) -> PipelineModel:
-    """Fitted (label index, text model) pipeline over the labelled training rows."""
-    rows = silver.where(~held_out() & F.col("short_description").isNotNull()).select(
-        "short_description", category_label().alias("label_text")
-    ).where(F.col("label_text").isNotNull())
+    """The category model of the incidents that are not held out."""
+    return fit_category_model(labelled_descriptions(silver.where(~held_out())))
+
+
+def fit_category_model(rows: DataFrame) -> PipelineModel:
+    """Fitted (label index, text model) pipeline over labelled descriptions."""
     labels = StringIndexer(inputCol="label_text", outputCol="label").fit(rows)
     # The optimiser passes over the training rows many times: keep them cached.
     training = labels.transform(rows).persist()
@@ -76,12 +84,14 @@ def train_category_model(silver: DataFrame) -> PipelineModel:
 
 def predict_categories(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """(sys_id, predicted_category) for incidents with a description."""
+    return with_category(model, incidents.where(F.col("short_description").isNotNull())).select("sys_id", "predicted_category")
+
+
+def with_category(model: PipelineModel, rows: DataFrame, name: str = "predicted_category") -> DataFrame:
+    """``rows`` with the category that the model predicts from their description."""
     labels, text_stages = model.stages[0], model.stages[1:]
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    scored = PipelineModel(stages=[*text_stages, to_text]).transform(
-        incidents.where(F.col("short_description").isNotNull())
-    )
-    return scored.select("sys_id", "predicted_category")
+    to_text = IndexToString(inputCol="prediction", outputCol=name, labels=labels.labels)
+    return PipelineModel(stages=[*text_stages, to_text]).transform(rows).select(*rows.columns, name)
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import clean, history, models
+from ticketlake.operators import clean, history, lifecycle, models
 from ticketlake.operators.fact import latest_fact_rows
 from ticketlake.plans._sql import gold_cte
 from ticketlake.plans.pipeline import AS_OF, fact_rows
@@ -21,6 +21,14 @@ def incident_category_classifier(spark: SparkSession, base: str) -> DataFrame:
     return models.classify_held_out(silver, model_path)
 
 
+def category_model_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Retrain the category model every month and put it live only if it beats the live one."""
+    prepare(spark)
+    silver = clean.bronze_to_silver(read_table(spark, base, INCIDENT_RECORDS))
+    registry = lifecycle.ModelRegistry(spark, new_work_dir(spark, "category_models"))
+    return lifecycle.monthly_versions(silver, registry, lifecycle.months_between("2024-02", "2024-06"))
+
+
 def sla_breach_prediction(spark: SparkSession, base: str) -> DataFrame:
     """Breach probability of every open incident in the warehouse table.
 

@@ -288,6 +288,19 @@ def test_quality_of_texts_that_differ_only_in_their_words(spark):
     assert len({r["score"] for r in found if r["doc_id"] == 399}) == 1 and len(found) == 201
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(BASE, rng.integers(5, 60))) + "." for _ in range(9_000)]
+    rows = [(i, t if i % 3 else t.upper().replace(" ", "!! "), None, None) for i, t in enumerate(texts)]
+    docs, labels = frame(spark, rows), spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(9_000)], "doc_id long, quality int")
+    assert quality.labelled_features(docs, labels).count() == 9_000
+    model = quality.train(docs, labels)
+    words = np.log1p([len(t.split()) for t in texts])
+    assert np.isclose(model.center[0], words.mean(), atol=1e-5) and np.isclose(model.scale[0], words.std(), atol=1e-4)
+    found = quality.scored(docs, model).where(f"score >= {quality.KEEP_FROM}").collect()
+    assert {r["doc_id"] for r in found} == {i for i in range(9_000) if i % 3}
+
+
 def test_languages_on_held_out_documents(spark):
     parts = {"aa": "tha ing ed ly", "ab": "tha ung er lich", "ba": "ción ado que los", "bb": "ção ado que dos"}
     rng, rows = np.random.default_rng(2), []

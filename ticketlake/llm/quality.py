@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tables import read
+from ticketlake.llm.tables import read, stored
 from ticketlake.llm.text import gram_hashes, mixed, slices, split_words, texts_of, utf8, word_hashes
 
-TRAINING_ROWS = 8_000
-PAIRS = 40_000
+#: Labelled documents are compared within parts of about PART_ROWS, by PAIRS pairs a part.
+PART_ROWS = 4_000
+PAIRS = 20_000
 KEEP_FROM = 0.3
 FEATURES = (
     "log words", "word length", "distinct words", "word repeated next", "upper case", "digits", "marks", "other symbols",
@@ -91,8 +92,11 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     cut: float
 
+    def scaled(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.center) / self.scale, -8, 8)
+
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.center) / self.scale, -8, 8) @ self.weights
+        return self.scaled(rows) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """0 to 1; documents at the cut get KEEP_FROM."""
@@ -100,24 +104,16 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.raw(rows) - self.cut + shift, -30, 30)))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> QualityModel:
-    """Learn weights from pairs of a good and a bad document.
+def fit(scaled: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> np.ndarray:
+    """Learn weights from pairs of a good and a bad document; both labels must occur.
 
     The good document of a pair wins with probability sigmoid(difference of
     scores); Newton steps maximise that likelihood over feature differences.
-    The cut is the score quantile that leaves as many rows below it as have
-    label 0.  With one label only, every document scores above the cut.
+    Every document takes part in a pair, as often as the others of its label.
     """
-    if not len(rows):
-        rows = np.zeros((1, WIDTH))
-    center, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    scaled = np.clip((rows - center) / scale, -8, 8)
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    weights = np.zeros(rows.shape[1])
-    if not len(good) or not len(bad):
-        return QualityModel(center, scale, weights, 1.0 if len(bad) else -1.0)
-    rng = np.random.default_rng(seed)
-    differ = scaled[rng.choice(good, pairs)] - scaled[rng.choice(bad, pairs)]
+    weights, pairs = np.zeros(scaled.shape[1]), max(pairs, len(labels))
+    differ = scaled[np.resize(good, pairs)] - scaled[np.random.default_rng(seed).permutation(np.resize(bad, pairs))]
     penalty = len(differ) * np.where(np.arange(len(weights)) < len(FEATURES), PENALTY, CELL_PENALTY)
     for _ in range(25):
         lost = 1 / (1 + np.exp(np.clip(differ @ weights, -30, 30)))
@@ -127,34 +123,84 @@ def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5)
         weights += step
         if np.abs(step).max() < 1e-3:
             break
-    raw = np.sort(scaled @ weights)
-    at = min(len(bad), len(raw) - 1)
-    return QualityModel(center, scale, weights, float((raw[at - 1] + raw[at]) / 2))
+    return weights
 
 
-def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on labelled documents: at most about ``most_rows``, picked by a hash of doc_id.
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of WIDTH features from a list column."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().astype(float).reshape(-1, WIDTH)
 
-    ``labels`` has doc_id and quality (0 or 1); other labels are ignored.
-    """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    share = min(1.0, most_rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+
+def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(key, quality, x) of every labelled document; ``key`` is a hash of its doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = features(batch.column("text"))
+            rows = features(batch.column("text")).astype(np.float32)
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WIDTH)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("quality"), pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))], ["quality", "x"]
-            )
+            x = pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("quality"), x], ["key", "quality", "x"])
+
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    joined = documents.select("doc_id", "text").join(known, "doc_id").select(F.xxhash64("doc_id").alias("key"), "text", "quality")
+    return joined.mapInArrow(run, "key long, quality int, x array<float>")
 
-    # Bounded by most_rows, so the labels can go to every task and no text is shuffled.
-    joined = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality")
-    rows = joined.mapInArrow(run, "quality int, x array<double>").toPandas()
-    x = np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, WIDTH))
-    order = np.lexsort((*x.T, rows["quality"].to_numpy()))  # so that the model doesn't depend on task order
-    return fit(x[order], rows["quality"].to_numpy()[order])
+
+def _center_and_scale(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation of each feature over all rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + 2 * WIDTH)
+        for batch in batches:
+            x = _matrix(batch.column("x"))
+            sums += np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], ["sums"])
+
+    tasks = rows.select("x").mapInArrow(run, "sums array<double>").collect()  # one row per task
+    count, *sums = np.sum([r["sums"] for r in tasks], axis=0)
+    mean, square = np.reshape(sums, (2, WIDTH)) / count
+    # Rounded, so that the model doesn't depend on the order in which tasks add up.
+    return mean.astype(np.float32).astype(float), np.sqrt(np.maximum(square - mean**2, 0)).astype(np.float32) + 1e-6
+
+
+def train(documents: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> QualityModel:
+    """Fit on all labelled documents.
+
+    ``labels`` has doc_id and quality (0 or 1); other labels are ignored.  The
+    documents are dealt into parts by a hash of doc_id, weights are learnt in
+    each part, and the model has their mean, so no task holds more than a part.
+    The cut is the score quantile that leaves as many rows below it as have
+    label 0.  With one label only, every document scores above the cut.
+    """
+    rows = stored(labelled_features(documents, labels), "quality-features")
+    sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    bad, total = sizes.get(0, 0), sum(sizes.values())
+    if len(sizes) < 2:
+        return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 1.0 if bad else -1.0)
+    model = QualityModel(*_center_and_scale(rows), np.zeros(WIDTH), 0.0)
+
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by("key")  # so that the model doesn't depend on task order
+        known = part["quality"].to_numpy()
+        both = 0 < known.sum() < len(known)
+        weights = [fit(model.scaled(_matrix(part["x"])), known).tolist()] if both else []
+        return pa.table({"key": part["key"][: len(weights)], "rows": pa.array([len(known)] * len(weights), pa.int64()),
+                         "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    parts = F.pmod("key", F.lit(max(1, total // part_rows)))
+    learnt = rows.groupBy(parts).applyInArrow(learn, "key long, rows long, weights array<double>").collect()  # one row per part
+    if learnt:
+        learnt.sort()
+        model = model._replace(weights=np.average([r["weights"] for r in learnt], axis=0, weights=[r["rows"] for r in learnt]))
+
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.raw(_matrix(batch.column("x"))))], ["raw"])
+
+    around = [(bad - 0.5) / total, (bad + 0.5) / total]  # the last row below the cut and the first above
+    cut = rows.select("x").mapInArrow(raw, "raw double").agg(F.percentile_approx("raw", around, 100_000)).first()[0]
+    return model._replace(cut=float(np.mean(cut)))
 
 
 def scored(documents: DataFrame, model: QualityModel) -> DataFrame:

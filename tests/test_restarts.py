@@ -1,5 +1,7 @@
 """Failure and restart behaviour: snapshots, backfill, streams, raw files."""
 
+import glob
+import json
 import os
 
 import pytest
@@ -74,6 +76,23 @@ def _write(path, text):
         f.write(text)
 
 
+def test_compacted_silver_has_one_file_per_small_date(spark, scratch):
+    days = [f"2024-03-0{day} 10:00:00" for day in (1, 2, 3)]
+    rows = [{**dict.fromkeys(clean.RAW_FIELDS, "1"), "sys_id": f"i{i}", "sys_updated_on": days[i % 3]} for i in range(90)]
+    body = json.dumps({"records": rows})
+    files = spark.createDataFrame([("bronze/desk00/incidents/year=2024/month=03/day=04/batch_1.json", body)], "batch_key string, body string")
+    bronze.write_files(files, f"{scratch}/landing")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # as with many rows, several tasks hold rows of each date
+    try:
+        silver_stream.refresh_silver(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ckpt", compact_every=1)
+    finally:
+        spark.conf.set(merging, before)
+    assert silver_stream.current_silver(spark, f"{scratch}/silver").count() == 90
+    assert len(glob.glob(f"{scratch}/silver/base/data/**/*.parquet", recursive=True)) == 3
+
+
 def test_envelope_without_array_is_rejected(spark, scratch):
     key = "bronze/x/incidents/year=2024/month=01/day=01/batch_1.json"
     _write(f"{scratch}/{key}", '{"_metadata": {"source": "x"}}')

@@ -93,6 +93,28 @@ def test_compacted_silver_has_one_file_per_small_date(spark, scratch):
     assert len(glob.glob(f"{scratch}/silver/base/data/**/*.parquet", recursive=True)) == 3
 
 
+def test_audit_reads_landed_files_once(spark, scratch, monkeypatch):
+    rows = [{**dict.fromkeys(clean.RAW_FIELDS, "1"), "sys_updated_on": "2024-03-01 10:00:00"}] * 5
+    keys = [(f"bronze/desk00/incidents/year=2024/month=03/day=04/batch_{i}.json", "desk00") for i in range(3)]
+    batches = spark.createDataFrame(keys, "batch_key string, source string")
+    bronze.write_files(batches.select("batch_key", F.lit(json.dumps({"records": rows})).alias("body")), f"{scratch}/landing")
+    read, landed_rows = spark.sparkContext.accumulator(0), audit_stream.landed_rows
+
+    def counted(*args):
+        def run(parts):
+            for part in parts:
+                read.add(part.num_rows)
+                yield part
+
+        landed = landed_rows(*args)
+        return landed.mapInArrow(run, landed.schema)
+
+    monkeypatch.setattr(audit_stream, "landed_rows", counted)
+    audit_stream.audit_stream(spark, f"{scratch}/landing", batches, f"{scratch}/audit", f"{scratch}/alerts", f"{scratch}/ckpt")
+    assert [r["rows"] for r in audit_stream.audited(spark, f"{scratch}/audit").collect()] == [5, 5, 5]
+    assert read.value == 15
+
+
 def test_envelope_without_array_is_rejected(spark, scratch):
     key = "bronze/x/incidents/year=2024/month=01/day=01/batch_1.json"
     _write(f"{scratch}/{key}", '{"_metadata": {"source": "x"}}')

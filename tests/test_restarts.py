@@ -168,6 +168,20 @@ def test_gold_stream_with_compaction_and_restart(spark, scratch):
     assert_same(table.read(), duck(base, pipeline.GOLD_FACT_BUILD_SQL))
 
 
+def test_small_micro_batch_is_one_file(spark, scratch):
+    from ticketlake.streaming import gold as gold_stream
+
+    rows = [{**dict.fromkeys(clean.RAW_FIELDS, "1"), "sys_id": f"i{i}", "sys_created_on": "2024-03-01 10:00:00"} for i in range(90)]
+    key = "bronze/desk00/incidents/year=2024/month=03/day=04/batch_1.json"
+    bronze.write_files(spark.createDataFrame([(key, json.dumps({"records": rows}))], "batch_key string, body string"), f"{scratch}/landing")
+    table = gold_stream.upsert_stream(
+        spark, f"{scratch}/landing", f"{scratch}/gold", f"{scratch}/ckpt", pipeline.AS_OF,
+        on_commit=gold_stream.kpi_recorder(f"{scratch}/figures"),
+    )
+    assert table.read().count() == latest_figures(spark, f"{scratch}/figures").first()["total_incidents"] == 90
+    assert len(glob.glob(f"{scratch}/gold/changes/epoch=0/*.parquet")) == 1
+
+
 def test_stream_figures_by_deltas_match_batch_figures(spark, scratch):
     from ticketlake.plans._sql import gold_cte
     from ticketlake.streaming import gold as gold_stream

@@ -288,6 +288,14 @@ def test_quality_of_texts_that_differ_only_in_their_words(spark):
     assert len({r["score"] for r in found if r["doc_id"] == 399}) == 1 and len(found) == 201
 
 
+def test_quality_features_are_taken_before_the_join(spark):
+    docs = frame(spark, [(i, f"text {i} " * 50, "en", "a") for i in range(20)])
+    found = quality.labelled_features(docs, spark.createDataFrame([(i, i % 2) for i in range(5, 30)], "doc_id long, quality int"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")  # so the texts themselves are not shuffled
+    assert found.count() == 15
+
+
 def test_quality_learns_from_every_labelled_document(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(rng.choice(BASE, rng.integers(5, 60))) + "." for _ in range(9_000)]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from ticketlake.llm.tables import read, stored
 from ticketlake.llm.text import gram_hashes, mixed, slices, split_words, texts_of, utf8, word_hashes
@@ -133,18 +134,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(key, quality, x) of every labelled document; ``key`` is a hash of its doc_id."""
+    """(key, quality, x) of every labelled document; ``key`` is a hash of its doc_id.
+
+    Features are taken before the join, so that no text is shuffled: those of a
+    text have the same size however long it is.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = features(batch.column("text")).astype(np.float32)
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WIDTH)
             x = pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("quality"), x], ["key", "quality", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), x], ["doc_id", "x"])
 
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    joined = documents.select("doc_id", "text").join(known, "doc_id").select(F.xxhash64("doc_id").alias("key"), "text", "quality")
-    return joined.mapInArrow(run, "key long, quality int, x array<float>")
+    texts = documents.select("doc_id", "text")
+    found = texts.mapInArrow(run, StructType([texts.schema["doc_id"], StructField("x", ArrayType(FloatType()))]))
+    return found.join(known, "doc_id").select(F.xxhash64("doc_id").alias("key"), "quality", "x")
 
 
 def _center_and_scale(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -234,6 +240,6 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of all documents; a fifth of them is held out from training."""
     documents, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
     held = held_out(F.col("doc_id"), 5, 0)
-    model = train(documents, labels.where(~held))
+    model = train(documents.where(~held), labels.where(~held))
     result = scored(documents, model)
     return result.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

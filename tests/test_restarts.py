@@ -182,6 +182,37 @@ def test_small_micro_batch_is_one_file(spark, scratch):
     assert len(glob.glob(f"{scratch}/gold/changes/epoch=0/*.parquet")) == 1
 
 
+def _land_two_runs(spark, root):
+    """Two files of a few incidents each, the later one half an hour behind; returns their batch rows."""
+    keys = []
+    for number, time in ((1, "2024-03-01 10:00:00"), (2, "2024-03-01 09:30:00")):
+        rows = [{**dict.fromkeys(clean.RAW_FIELDS, "1"), "sys_id": f"i{i}", "sys_created_on": time, "sys_updated_on": time} for i in range(9)]
+        keys.append((f"bronze/desk00/incidents/year=2024/month=03/day=04/batch_{number}.json", json.dumps({"records": rows})))
+    files = spark.createDataFrame(keys, "batch_key string, body string")
+    bronze.write_files(files, root)
+    return files.select("batch_key")
+
+
+def _inputs_read(df):
+    """How many tables, files or cached results a query reads."""
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().length()
+
+
+@pytest.mark.parametrize("recorder", ["kpi_recorder", "trend_recorder"])
+def test_figures_after_a_micro_batch_take_one_pass(spark, scratch, monkeypatch, recorder):
+    from ticketlake.streaming import gold as gold_stream
+
+    read, write_figures = [], gold_stream.write_figures
+    monkeypatch.setattr(gold_stream, "write_figures", lambda df, *to: (read.append(_inputs_read(df)), write_figures(df, *to)))
+    _land_two_runs(spark, f"{scratch}/landing")
+    gold_stream.upsert_stream(
+        spark, f"{scratch}/landing", f"{scratch}/gold", f"{scratch}/ckpt", pipeline.AS_OF,
+        on_commit=getattr(gold_stream, recorder)(f"{scratch}/figures"), files_per_trigger=1,
+    )
+    assert latest_figures(spark, f"{scratch}/figures").first()[-1 if recorder == "trend_recorder" else 0] == 9
+    assert read[1] <= 5  # earlier figures; base and changes, each limited to the touched incidents
+
+
 def test_stream_figures_by_deltas_match_batch_figures(spark, scratch):
     from ticketlake.plans._sql import gold_cte
     from ticketlake.streaming import gold as gold_stream

@@ -213,6 +213,15 @@ def test_figures_after_a_micro_batch_take_one_pass(spark, scratch, monkeypatch,
     assert read[1] <= 5  # earlier figures; base and changes, each limited to the touched incidents
 
 
+def test_late_rows_of_a_micro_batch_are_found_in_one_pass(spark, scratch, monkeypatch):
+    read, write_epoch = [], audit_stream.write_epoch
+    monkeypatch.setattr(audit_stream, "write_epoch", lambda df, *to: (read.append(_inputs_read(df)), write_epoch(df, *to)))
+    batches = _land_two_runs(spark, f"{scratch}/landing")
+    audit_stream.audit_stream(spark, f"{scratch}/landing", batches, f"{scratch}/audit", f"{scratch}/alerts", f"{scratch}/ckpt")
+    assert [r["behind_seconds"] for r in spark.read.parquet(f"{scratch}/alerts").collect()] == [1800] * 9
+    assert read == [2]  # the landed rows and the marks of the files before theirs
+
+
 def test_stream_figures_by_deltas_match_batch_figures(spark, scratch):
     from ticketlake.plans._sql import gold_cte
     from ticketlake.streaming import gold as gold_stream

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark import cloudpickle
 
+from ticketlake.operators import api
 from ticketlake.sources import bronze, rest
 from ticketlake.streaming.api import ApiWarehouse, follow_api, follow_requests
 
@@ -69,6 +70,32 @@ def test_scans_count_once_they_are_complete(spark, scratch):
     assert waiting.count() == 0
 
 
+def test_a_scan_of_two_pipelines_lands_for_both(spark, scratch):
+    warehouse = ApiWarehouse(spark, f"{scratch}/wh", AS_OF)
+    other = request(2, 7, 2, [record("b", 2)])
+    deliver(spark, scratch, warehouse, request(1, 7, 0, [record("a", 1), record("a", 3, "new")]), other[:2] + ("desk02_incidents",) + other[3:])
+    assert texts(warehouse) == {"a": "new", "b": "t"}
+    once = [("7", 0, "a", " 1 "), ("7", 1, "a", " 1 "), ("7", 2, "b", " 1 ")]
+    assert landed(spark, warehouse) == sorted(once * 2)
+    assert {r.pipeline_name for r in warehouse.checkpoints().collect()} == {"desk01_incidents", "desk02_incidents"}
+
+
+def test_known_stops_spare_a_second_pass_over_the_bodies(spark):
+    made_up = [request(1, 7, 0, [record("a", 1), record("b", 2)]), request(2, 7, 2, [record("c", 3)]), request(3, 7, 4, [record("after the stop", 4)])]
+    pages = spark.createDataFrame(made_up, SCHEMA).persist()
+    stops = spark.createDataFrame([(7, 2, "complete")], "scan_id long, stop_offset int, status string")
+    found = api.completed_scan_elements(pages, incremental=True, stops=stops)
+    asked = api.completed_scan_elements(pages, incremental=True)
+    assert sorted(found.collect()) == sorted(asked.collect()) and found.count() == 3
+
+    def passes(rows):  # over the cached pages; one of them reads the bounds in the queries only
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("InMemoryRelation")
+
+    assert (passes(found), passes(asked)) == (2, 3)
+    pages.unpersist()
+
+
 class Desk:
     """Made-up ticket API that serves the records in a file, within the asked times."""
 

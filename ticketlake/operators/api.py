streaming_api_to_warehouse parses page bodies half as often

Symptom: A micro-batch of recorded requests ran about 40 small jobs, and with 1,766 requests the query was stopped because Spark's driver needed more than 1500 MB.
Evidence: The plan read the cached pages and parsed their bodies four times: twice to find the finished scans and twice to take their records, as Spark does not reuse an exchange over cached rows. Plans of cached tables were nested in each other.
Fix: What is known of each scan is worked out once and stored as a small table, which all later steps read. The records of finished scans are taken with the known stops instead of finding them again.
Effect: at 1 GB of input CPU 1172 -> 844 s, shuffle 1.19 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.68 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 70 -> 171 MB; at 6 GB of input CPU 2354 -> 1495 s, shuffle 6.33 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 32.52 -> 21.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1164 -> 822 s, shuffle 0.72 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 3.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 171 MB.

@@ -109,9 +109,9 @@ def scan_stops(finals: DataFrame) -> DataFrame:
     )
 
 
-def _kept_pages(finals: DataFrame) -> DataFrame:
+def _kept_pages(finals: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """Good pages read before (or at) each scan's stop, with the scan status."""
-    stops = scan_stops(finals)
+    stops = scan_stops(finals) if stops is None else stops
     kept = finals.join(stops, "scan_id").where(
         (F.col("outcome") == "good")
         & (F.col("stop_offset").isNull() | (F.col("sysparm_offset") <= F.col("stop_offset")))
@@ -119,12 +119,16 @@ def _kept_pages(finals: DataFrame) -> DataFrame:
     return kept
 
 
-def completed_scan_elements(pages: DataFrame, incremental: bool) -> DataFrame:
-    """Elements of the good pages of completed scans of one kind."""
+def completed_scan_elements(pages: DataFrame, incremental: bool, stops: DataFrame | None = None) -> DataFrame:
+    """Elements of the good pages of completed scans of one kind.
+
+    A caller that knows the ``scan_stops`` of these pages already hands them
+    over, so that the bodies are not parsed once more to find them.
+    """
     kind = F.col("sysparm_query").isNotNull() if incremental else F.col("sysparm_query").isNull()
     scoped = pages.where(kind)
     classified = classify_responses(scoped)
-    kept = _kept_pages(final_pages(classified, carry=("_items",))).where(F.col("status") == "complete")
+    kept = _kept_pages(final_pages(classified, carry=("_items",)), stops).where(F.col("status") == "complete")
     rows = page_elements(
         kept.withColumn("page_offset", F.col("sysparm_offset")), ["scan_id", "page_offset"]
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import RAW_FIELDS, parse_time
@@ -62,15 +62,14 @@ def scan_files(rows: DataFrame) -> DataFrame:
     return files.select(stamp["batch_key"].alias("batch_key"), body.alias("body"), "pipeline_name", count.alias("rows"), "newest_update")
 
 
-def finished_scans(pages: DataFrame) -> DataFrame:
-    """(scan_id, landed_at) of the scans that completed and of which no page is missing."""
-    finals = api.final_pages(api.classify_responses(pages))
+def finished_scans(finals: DataFrame) -> DataFrame:
+    """(scan_id, stop_offset, status) of the scans that completed and of whose final pages none is missing."""
     complete = api.scan_stops(finals).where("status = 'complete'")
-    read = finals.join(complete, "scan_id").where("sysparm_offset <= stop_offset").groupBy("scan_id", "stop_offset").agg(
+    read = finals.join(complete, "scan_id").where("sysparm_offset <= stop_offset").groupBy("scan_id", "stop_offset", "status").agg(
         F.count(F.lit(1)).alias("_pages"), F.max("sysparm_limit").alias("_limit")
     )
-    whole = read.where(F.col("_pages") * F.col("_limit") == F.col("stop_offset") + F.col("_limit"))
-    return whole.join(pages.groupBy("scan_id").agg(F.max("requested_at").alias("landed_at")), "scan_id").select("scan_id", "landed_at")
+    whole = F.col("_pages") * F.col("_limit") == F.col("stop_offset") + F.col("_limit")
+    return read.where(whole).select("scan_id", "stop_offset", "status")
 
 
 class ApiWarehouse:
@@ -123,17 +122,34 @@ class ApiWarehouse:
         if earlier:
             pages = pages.unionByName(read_epochs(self.spark, path, [max(earlier)]).select(*PAGE_COLUMNS))
         pages = pages.dropDuplicates(["request_id"]).persist()
-        finished = finished_scans(pages).persist()
-        rows = api.completed_scan_elements(pages.join(finished, "scan_id", "left_semi"), incremental=True)
-        about = pages.select("scan_id", "pipeline_name").distinct().join(finished, "scan_id")
+        scans = self._note_scans(pages, epoch)
+        finished = scans.where("status is not null")
+        stops = finished.select("scan_id", "stop_offset", "status").distinct()
+        rows = api.completed_scan_elements(pages.join(finished, "scan_id", "left_semi"), incremental=True, stops=stops)
+        about = finished.select("scan_id", "pipeline_name", "landed_at")
         self.take_scans(rows.join(about, "scan_id").select("pipeline_name", "landed_at", *PLACE, *RAW_FIELDS), epoch)
-        newest = pages.agg(F.max("requested_at")).first()[0]
-        last = pages.groupBy("scan_id").agg(F.max("requested_at").alias("_last"))
-        alive = last.where(F.col("_last") >= F.lit(newest) - F.lit(PATIENCE)).join(finished, "scan_id", "left_anti")
+        newest = scans.agg(F.max("landed_at")).first()[0]
+        alive = scans.where(F.col("status").isNull() & (F.col("landed_at") >= F.lit(newest) - F.lit(PATIENCE)))
         write_epoch(pages.join(alive, "scan_id", "left_semi"), path, epoch)
-        finished.unpersist()
         pages.unpersist()
 
+    def _note_scans(self, pages: DataFrame, epoch: int) -> DataFrame:
+        """(scan_id, pipeline_name, landed_at, stop_offset, status) of every scan in ``pages``.
+
+        ``landed_at`` is the time of its last request; the last two are null
+        until the scan is finished.  A scan has a row for each of its pipelines.
+        The table is stored, as all later steps of a micro-batch ask it which
+        scans are finished; so the page bodies are parsed once to find out.
+        """
+        finals = api.final_pages(api.classify_responses(pages)).persist()
+        requests = pages.groupBy("scan_id", "pipeline_name").agg(F.max("requested_at").alias("_last"))
+        landed_at = F.max("_last").over(Window.partitionBy("scan_id")).alias("landed_at")
+        scans = requests.select("scan_id", "pipeline_name", landed_at).join(finished_scans(finals), "scan_id", "left")
+        path = f"{self.root}/scans"
+        write_epoch(scans, path, epoch)
+        finals.unpersist()
+        return read_epochs(self.spark, path, [epoch], scans.schema)
+
 
 def follow_requests(warehouse: ApiWarehouse, requests: DataFrame, checkpoint_location: str) -> None:
     """Take all recorded requests of a stream that have not been taken yet."""

incident_validity_periods keeps ordinary incidents in one place

Symptom: The query wrote 654 MB of shuffle data and read 941 MB for 65 MB of input (2.5 million landed versions).
Evidence: Every incident was cut into hours so that a huge one spreads over many tasks. Nearly every hour holds a single version, so the summary that stitches the hours together was as large as the data, and it was shuffled and joined twice.
Fix: Only incidents with more than a thousandth of all versions are cut; a sketch of fixed size finds them. The search for the next period uses the rows where the first search left them, in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 582 s, shuffle 7.08 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 3276 -> 2207 s, shuffle 43.28 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.86 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 303 MB; with hot keys, at 1 GB of input CPU 828 -> 526 s, shuffle 6.81 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.45 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 268 -> 337 MB.

@@ -25,6 +25,8 @@ from ticketlake.operators.ordering import previous_in_order, with_position
 CLOSED_CODE = 7
 REOPEN_CODES = (1, 2, 3)
 CHUNK_SECONDS = 3600
+# An incident with more than one in so many of all versions is cut into chunks.
+MAX_CROWDED = 1000
 # Fields whose change starts a new validity period.
 TRACKED_FIELDS = ("state", "priority", "urgency", "impact", "category")
 
@@ -33,6 +35,20 @@ def time_chunk(ts: str = "sys_updated_on", seconds: int = CHUNK_SECONDS) -> Colu
     return F.floor(F.unix_seconds(F.col(ts)) / seconds)
 
 
+def crowded_chunk(versions: DataFrame) -> Column:
+    """``time_chunk`` of the incidents that hold a large share of all versions, null for all others.
+
+    An ordinary incident has few versions, which one task can take together.
+    The large ones are found by a sketch of fixed size; fewer than MAX_CROWDED
+    incidents can have such a share, so their keys fit into the plan.
+    """
+    seen = versions.agg(
+        F.expr(f"approx_top_k({KEY}, {MAX_CROWDED}, {10 * MAX_CROWDED})").alias("top"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    crowded = [key["item"] for key in seen["top"] or [] if key["count"] * MAX_CROWDED > seen["rows"]]
+    return F.when(F.col(KEY).isin(crowded), time_chunk())
+
+
 def dated_versions(records: DataFrame) -> DataFrame:
     """Typed versions with a key and a valid update time."""
     return cleaned_versions(records).where(
@@ -213,18 +229,15 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     for the current one).  Categories are compared without outer spaces and case.
     """
     tidy = versions.withColumn("category", F.lower(F.trim("category")))
-    times = one_version_per_time(tidy, TRACKED_FIELDS)
-    steps = previous_in_order(times, KEY, [UPDATED], [UPDATED, *TRACKED_FIELDS], time_chunk())
+    times = one_version_per_time(tidy, TRACKED_FIELDS).withColumn("_run", crowded_chunk(versions))
+    steps = previous_in_order(times, KEY, [UPDATED], [UPDATED, *TRACKED_FIELDS], "_run")
     changed = F.col(f"prev_{UPDATED}").isNull()
     for field in TRACKED_FIELDS:
         changed = changed | ~F.col(field).eqNullSafe(F.col(f"prev_{field}"))
     starts = steps.where(changed).select(
-        KEY, F.col(UPDATED).alias("valid_from"), *TRACKED_FIELDS, (-F.unix_micros(UPDATED)).alias("_newest_first")
-    )
-    # Read from the newest period back, the "previous" period is the next one in time.
-    followed = previous_in_order(
-        starts, KEY, ["_newest_first"], ["valid_from"], time_chunk("valid_from"), prefix="next_"
+        KEY, "_run", F.col(UPDATED).alias("valid_from"), *TRACKED_FIELDS
     )
+    followed = previous_in_order(starts, KEY, ["valid_from"], ["valid_from"], "_run", prefix="next_", following=True)
     valid_to = F.col("next_valid_from")
     return followed.select(
         KEY, "valid_from", valid_to.alias("valid_to"), *TRACKED_FIELDS, valid_to.isNull().alias("is_current")

@@ -57,37 +57,46 @@ def previous_in_order(
     key: str | list[str],
     order: list[str],
     carry: list[str],
-    chunk: Column,
+    chunk: Column | str,
     prefix: str = "prev_",
+    following: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous
-    row of the same ``key`` in ``order`` (null on the key's first row).
+    row of the same ``key`` in ``order`` (null on the key's first row), or with
+    ``following`` on the next row (null on the last).
 
     ``order`` must be a total order within a key.  ``chunk`` cuts each key's
     rows into contiguous runs of that order (for example the hour of an update
     time).  The lag runs within (key, chunk), so one very large key is spread
     over many tasks; the first row of each chunk takes the last row of the
     preceding chunk, found on a per-chunk summary of two rows' worth of data.
+
+    A key whose rows have no chunk (null) stays whole and is left out of that
+    summary.  If ``chunk`` names a column of ``df``, the rows stay where the
+    first call put them, and a second call with that column moves none.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    d = df.withColumn("_chunk", chunk)
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    d = d.withColumn("_prev_in", F.lag(F.struct(*carry)).over(inside))
-    # The summary reads the window's output (rows whose in-chunk predecessor is
-    # missing: exactly the chunk's first row), so it shares the window's
+    run = chunk if isinstance(chunk, str) else "_chunk"
+    d = df if isinstance(chunk, str) else df.withColumn(run, chunk)
+    neighbour, nearest = (F.lead, F.min) if following else (F.lag, F.max)
+    inside = Window.partitionBy(*keys, run).orderBy(*order)
+    d = d.withColumn("_in_chunk", neighbour(F.struct(*carry)).over(inside))
+    # The summary reads the window's output (rows whose in-chunk neighbour is
+    # missing: exactly one at the chunk's edge), so it shares the window's
     # shuffle instead of scanning and shuffling the input a second time.
-    bounds = d.groupBy(*keys, "_chunk").agg(
-        F.min(F.when(F.col("_prev_in").isNull(), F.struct(*order))).alias("_first"),
-        F.max(F.struct(F.struct(*order).alias("o"), F.struct(*carry).alias("v"))).alias("_last"),
-    )
-    across = Window.partitionBy(*keys).orderBy("_first")
-    bounds = bounds.select(*keys, "_chunk", F.lag("_last").over(across).alias("_prev_chunk"))
-    joined = d.join(bounds, [*keys, "_chunk"], "left")
+    edge = F.col("_in_chunk").isNull() & F.col(run).isNotNull()
+    bounds = d.groupBy(*keys, run).agg(
+        F.min(F.when(edge, F.struct(*order))).alias("_edge"),
+        nearest(F.struct(F.struct(*order).alias("o"), F.struct(*carry).alias("v"))).alias("_nearest"),
+    ).where(F.col("_edge").isNotNull())
+    across = Window.partitionBy(*keys).orderBy("_edge")
+    bounds = bounds.select(*keys, run, neighbour("_nearest").over(across).alias("_other_chunk"))
+    joined = d.join(bounds, [*keys, run], "left")
     cols = []
     for c in carry:
-        from_chunk = F.col(f"_prev_chunk.v.{c}")
+        from_chunk = F.col(f"_other_chunk.v.{c}")
         cols.append(
-            F.when(F.col("_prev_in").isNotNull(), F.col(f"_prev_in.{c}")).otherwise(from_chunk).alias(prefix + c)
+            F.when(F.col("_in_chunk").isNotNull(), F.col(f"_in_chunk.{c}")).otherwise(from_chunk).alias(prefix + c)
         )
     return joined.select(*df.columns, *cols)
 

@@ -1,4 +1,4 @@
-"""Validity periods of many ordinary incidents and one that holds a large share of all versions."""
+"""Validity periods and hours by state of many ordinary incidents and one that holds a large share of all versions."""
 
 from datetime import datetime, timedelta, timezone
 from itertools import groupby
@@ -28,6 +28,10 @@ def crowded():
     return rows + rows[::50] + [version("busy", 25 * n, 7, batch="b2") for n in range(0, 300, 40)]
 
 
+def table(spark, rows):
+    return spark.createDataFrame([(r[0], r[1].replace(tzinfo=timezone.utc), *r[2:]) for r in rows], SCHEMA)
+
+
 def micros_of(at):
     return at and int(at.replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
 
@@ -46,16 +50,43 @@ def walked(rows):
     return sorted(found, key=lambda r: r[:2])
 
 
-@pytest.mark.parametrize("rows", [ordinary(), ordinary() + crowded(), crowded(), []], ids=["ordinary", "both", "crowded", "none"])
+def walked_hours(rows, as_of):
+    """Hours by incident and state, found the same way."""
+    hours = {}
+    known = sorted((r for r in rows if r[4] is not None and r[1] < as_of), key=lambda r: r[:4])
+    for key, versions in groupby(known, key=lambda r: r[0]):
+        times = list({r[1]: r[4] for r in versions}.items())
+        for (at, state), end in zip(times, [at for at, _ in times[1:]] + [None], strict=True):
+            end = end or (at if state == history.CLOSED_CODE else as_of)
+            hours[key, state] = hours.get((key, state), timedelta()) + (end - at)
+    return {key: round(time / timedelta(hours=1), 6) for key, time in hours.items()}
+
+
+SETS = pytest.mark.parametrize("rows", [ordinary(), ordinary() + crowded(), crowded(), []], ids=["ordinary", "both", "crowded", "none"])
+
+
+@SETS
 def test_periods_equal_a_walk_over_the_versions(spark, rows):
-    utc = [(r[0], r[1].replace(tzinfo=timezone.utc), *r[2:]) for r in rows]
-    found = history.validity_periods(spark.createDataFrame(utc, SCHEMA))
+    found = history.validity_periods(table(spark, rows))
     micros = found.selectExpr("sys_id", "unix_micros(valid_from)", "unix_micros(valid_to)", "state", "priority", "urgency", "impact", "category", "is_current")
     assert sorted(map(tuple, micros.collect()), key=lambda r: r[:2]) == [(k, micros_of(a), micros_of(b), *rest) for k, a, b, *rest in walked(rows)]
 
 
 def test_versions_of_ordinary_incidents_move_twice(spark):
     """Once to find the last row of each update time, once to bring an incident's versions together."""
-    periods = history.validity_periods(spark.createDataFrame(ordinary(), SCHEMA))
+    periods = history.validity_periods(table(spark, ordinary()))
     plan = periods._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+@SETS
+def test_hours_equal_a_walk_over_the_versions(spark, rows):
+    as_of = START + timedelta(days=5)  # the crowded incident goes on for some hours after it
+    found = history.hours_by_state(table(spark, rows), as_of.replace(tzinfo=timezone.utc))
+    assert {(r.sys_id, r.state): round(r.hours, 6) for r in found.collect()} == walked_hours(rows, as_of)
+
+
+def test_hours_take_one_pass_over_the_versions(spark):
+    hours = history.hours_by_state(table(spark, ordinary()), datetime(2024, 7, 1))
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Union" not in plan and "Join" not in plan

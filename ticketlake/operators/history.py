time_in_state finds the end of each state in one pass

Symptom: The query wrote 505 MB of shuffle data and read 590 MB for 65 MB of input (2.5 million landed versions).
Evidence: Every incident was cut into hours, and the summary that stitches the hours together was as large as the data. The last state of each incident came from a second scan and grouping of all versions.
Fix: Only incidents with more than a thousandth of all versions are cut into hours, as in the validity periods. Each version looks for the next one instead of the previous one, so the last state needs no scan of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 497 s, shuffle 5.38 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.45 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3100 -> 2065 s, shuffle 32.91 -> 15.28 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.72 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 403 MB; with hot keys, at 1 GB of input CPU 715 -> 540 s, shuffle 5.03 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -251,20 +251,14 @@ def hours_by_state(versions: DataFrame, as_of: datetime) -> DataFrame:
     until ``as_of``; an incident that ends closed spends no more time.
     """
     known = versions.where(F.col("state").isNotNull() & (F.unix_micros(UPDATED) < as_of_micros(as_of)))
-    steps = previous_in_order(
-        one_version_per_time(known, ("state",)), KEY, [UPDATED], [UPDATED, "state"], time_chunk()
+    times = one_version_per_time(known, ("state",)).withColumn("_run", crowded_chunk(known))
+    steps = previous_in_order(times, KEY, [UPDATED], [UPDATED, "state"], "_run", prefix="next_", following=True)
+    end = (
+        F.when(F.col("next_state").isNotNull(), F.unix_micros(f"next_{UPDATED}"))
+        .when(F.col("state") == CLOSED_CODE, F.unix_micros(UPDATED))
+        .otherwise(F.lit(as_of_micros(as_of)))
     )
-    past = steps.where(F.col("prev_state").isNotNull()).select(
-        KEY, F.col("prev_state").alias("state"),
-        (F.unix_micros(UPDATED) - F.unix_micros(f"prev_{UPDATED}")).alias("_micros"),
-    )
-    last = known.groupBy(KEY).agg(F.max(F.struct(*VERSION_ORDER, "state")).alias("_last")).select(
-        KEY, "_last.state",
-        F.when(F.col("_last.state") == CLOSED_CODE, F.lit(0))
-        .otherwise(F.lit(as_of_micros(as_of)) - F.unix_micros(f"_last.{UPDATED}"))
-        .alias("_micros"),
-    )
-    return past.unionByName(last).groupBy(KEY, "state").agg((F.sum("_micros") / 3_600_000_000).alias("hours"))
+    return steps.groupBy(KEY, "state").agg((F.sum(end - F.unix_micros(UPDATED)) / 3_600_000_000).alias("hours"))
 
 
 def time_in_state(labelled_hours: DataFrame) -> DataFrame:
